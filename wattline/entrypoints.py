@@ -12,8 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from . import tables
-from .operators import energy, profiles, quality
+from .operators import audit, energy, fleet, profiles, quality, solar
+from .plans import build, ingest
+from .session import job_dir
+from .sources import catalog as catalog_src
+from .sources import exports
 from .sources import feed as feed_src
+from .sources import irradiance as irr_src
 
 # Reporting date of the bundled data set (its readings end on 2026-06-30):
 # 2026 is the partial current year and 2025 the last completed one.
@@ -105,3 +110,260 @@ def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.series_summary(_readings(spark, data_dir), AS_OF)
+
+
+# --- catalog, export files and the feed -------------------------------------
+
+
+# Cutoff of the late-data comparison: messages received up to this UTC instant
+# count as "before".
+LATE_CUTOFF = dt.datetime(2026, 6, 20, tzinfo=dt.timezone.utc)
+
+
+def _sites(spark, data_dir):
+    return tables.sites(spark, data_dir)
+
+
+def _lines(spark, data_dir):
+    return tables.export_lines(spark, data_dir)
+
+
+def _resolved(spark, data_dir):
+    return exports.resolved_files(_sites(spark, data_dir), _lines(spark, data_dir))
+
+
+def _raw_exports(spark, data_dir):
+    return exports.read_load_curves(_lines(spark, data_dir), _resolved(spark, data_dir))
+
+
+def _hourly_irradiance(spark, data_dir):
+    return irr_src.hourly_irradiance(tables.irradiance_lines(spark, data_dir))
+
+
+def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_src.series_catalog(_sites(spark, data_dir))
+
+
+def resolve_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _resolved(spark, data_dir)
+
+
+def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_src.landing_file_inventory(catalog_src.series_catalog(_sites(spark, data_dir)), _lines(spark, data_dir))
+
+
+def read_load_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _raw_exports(spark, data_dir).drop("line")
+
+
+def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.clean_readings(_raw_exports(spark, data_dir))
+
+
+def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.dedupe_readings(exports.parsed_lines(_raw_exports(spark, data_dir)))
+
+
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.ingest_summary(exports.dedupe_readings(exports.parsed_lines(_raw_exports(spark, data_dir))))
+
+
+def export_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_duplicate_report(exports.parsed_lines(_raw_exports(spark, data_dir)))
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "quarantine_bad_lines", data_dir)
+    return ingest.quarantine_bad_lines(spark, _sites(spark, data_dir), _lines(spark, data_dir), out)
+
+
+def ingest_load_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "ingest_load_curves", data_dir)
+    return ingest.ingest_load_curves(spark, _sites(spark, data_dir), _lines(spark, data_dir), out)
+
+
+def clean_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "clean_feed_readings", data_dir)
+    return ingest.clean_feed_readings(spark, tables.feed(spark, data_dir), _sites(spark, data_dir), out)
+
+
+def _stored_feed_readings(spark, data_dir):
+    return clean_feed_readings(spark, data_dir).select("site_id", "measure", "ts", "kwh")
+
+
+def merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "merge_readings", data_dir)
+    files = ingest_load_curves(spark, data_dir)
+    return ingest.merge_readings(spark, files, _stored_feed_readings(spark, data_dir), out)
+
+
+def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_src.feed_validation_report(tables.feed(spark, data_dir), _sites(spark, data_dir))
+
+
+def catalog_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "catalog_validation", data_dir)
+    issues = audit.catalog_validation(
+        _sites(spark, data_dir), _resolved(spark, data_dir), _readings(spark, data_dir),
+        tables.irradiance_lines(spark, data_dir),
+    )
+    issues.write.mode("overwrite").parquet(f"{out}/issues")
+    return spark.read.parquet(f"{out}/issues")
+
+
+def reconcile_file_and_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = exports.export_readings(_sites(spark, data_dir), _lines(spark, data_dir))
+    return audit.reconcile_file_and_feed(files, _readings(spark, data_dir))
+
+
+def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.late_data_restatement(tables.feed(spark, data_dir), LATE_CUTOFF)
+
+
+# --- irradiance ----------------------------------------------------------------
+
+
+def read_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return irr_src.read_irradiance(tables.irradiance_lines(spark, data_dir))
+
+
+def clean_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _hourly_irradiance(spark, data_dir)
+
+
+def ingest_irradiance_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "ingest_irradiance_exports", data_dir)
+    return ingest.ingest_irradiance_exports(spark, tables.irradiance_lines(spark, data_dir), out)
+
+
+def monthly_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return solar.monthly_irradiance(_hourly_irradiance(spark, data_dir))
+
+
+def annual_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return solar.annual_irradiance(_hourly_irradiance(spark, data_dir))
+
+
+def _nullable(spark, data_dir):
+    return energy.monthly_energy_nullable(_readings(spark, data_dir), FIRST_YEAR, LAST_YEAR)
+
+
+def align_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return solar.align_monthly(_nullable(spark, data_dir), _sites(spark, data_dir), monthly_irradiance(spark, data_dir))
+
+
+def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _readings(spark, data_dir)
+    nullable = energy.monthly_energy_nullable(r, FIRST_YEAR, LAST_YEAR)
+    return solar.missing_months(r.select("site_id", "measure"), nullable, _sites(spark, data_dir),
+                                monthly_irradiance(spark, data_dir))
+
+
+def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    return solar.monthly_climatology(_nullable(spark, data_dir), monthly_irradiance(spark, data_dir))
+
+
+def year_overlay_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy.year_overlay_sparse(_nullable(spark, data_dir), monthly_irradiance(spark, data_dir))
+
+
+def _fits(spark, data_dir):
+    r = _readings(spark, data_dir)
+    sites = _sites(spark, data_dir)
+    nullable = energy.monthly_energy_nullable(r, FIRST_YEAR, LAST_YEAR)
+    aligned = solar.align_monthly(nullable, sites, monthly_irradiance(spark, data_dir))
+    series = solar.production_series(r.select("site_id", "measure"), sites)
+    return aligned, solar.irradiance_regression(aligned, nullable, series)
+
+
+def irradiance_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fits(spark, data_dir)[1].drop("x_min", "x_max")
+
+
+def regression_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return solar.regression_line(_fits(spark, data_dir)[1])
+
+
+def production_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    aligned, fits = _fits(spark, data_dir)
+    return solar.production_residuals(aligned, fits)
+
+
+def irradiance_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "irradiance_study", data_dir)
+    return build.irradiance_study(spark, _readings(spark, data_dir), _sites(spark, data_dir),
+                                  _hourly_irradiance(spark, data_dir), out, FIRST_YEAR, LAST_YEAR)
+
+
+# --- fleet -----------------------------------------------------------------------
+
+
+def annual_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.annual_overview(_readings(spark, data_dir))
+
+
+def annual_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _readings(spark, data_dir)
+    return fleet.annual_quality_flags(fleet.annual_overview(r), quality.detect_gaps(r), AS_OF)
+
+
+def annual_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.annual_stack(fleet.annual_overview(_readings(spark, data_dir)), _sites(spark, data_dir))
+
+
+def fleet_annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.fleet_annual_totals(fleet.annual_overview(_readings(spark, data_dir)), AS_OF)
+
+
+def fleet_monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.fleet_monthly_energy(_readings(spark, data_dir))
+
+
+def installation_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.installation_timeline(_sites(spark, data_dir), AS_OF)
+
+
+def completeness_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    comp = quality.completeness(_readings(spark, data_dir))
+    return quality.completeness_grade(comp, catalog_src.series_catalog(_sites(spark, data_dir)))
+
+
+def fleet_grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.fleet_grade_counts(completeness_grade(spark, data_dir))
+
+
+def annual_with_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.annual_with_irradiance(
+        fleet.annual_overview(_readings(spark, data_dir)), _sites(spark, data_dir), annual_irradiance(spark, data_dir)
+    )
+
+
+def annual_overview_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _readings(spark, data_dir)
+    return fleet.annual_overview_chart_data(
+        fleet.annual_overview(r), quality.detect_gaps(r), _sites(spark, data_dir),
+        annual_irradiance(spark, data_dir), AS_OF,
+    )
+
+
+# --- whole runs ------------------------------------------------------------------
+
+
+def build_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "build_aggregates", data_dir)
+    stored = _stored_feed_readings(spark, data_dir)
+    return build.build_aggregates(spark, stored, _hourly_irradiance(spark, data_dir), out, AS_OF)
+
+
+def run_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "run_full_build", data_dir)
+    return build.run_full_build(
+        spark, _sites(spark, data_dir), _lines(spark, data_dir), tables.feed(spark, data_dir),
+        tables.irradiance_lines(spark, data_dir), out, AS_OF,
+    )
+
+
+def run_charts_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "run_charts_only", data_dir)
+    stored = _stored_feed_readings(spark, data_dir)
+    return build.run_charts_only(spark, stored, _sites(spark, data_dir), _hourly_irradiance(spark, data_dir), out, AS_OF)

@@ -34,6 +34,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wattl
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -45,6 +46,39 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wattl
     return spark
 
 
+def spread(df, spark: SparkSession | None = None):
+    """Redistribute a narrowly scanned input before CPU-heavy per-row work.
+
+    A small landed table is often a single Parquet row group, i.e. one scan task;
+    text parsing over it would then run on one core.  When the input has fewer
+    partitions than the cluster's default parallelism it is spread round-robin;
+    an input that is already wide (the normal case for large data) is left as is.
+    """
+    spark = spark or df.sparkSession
+    want = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
+# Largest row count a lookup side may have to be broadcast by the library.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
+    """Broadcast ``df`` when a bounded count proves it has at most ``max_rows`` rows.
+
+    Used for per-series lookup sides (one row per catalog series), whose size
+    grows with the fleet, not with the readings.  Beyond the bound the join is
+    left to the planner (shuffle join, with AQE's runtime re-planning).
+    """
+    from pyspark.sql import functions as F
+
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def shared_root(spark: SparkSession) -> str:
     """Root folder for stored tables: ``wattline.output.dir``, else under ``spark.checkpoint.dir``."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
