@@ -19,6 +19,8 @@ from .sources import catalog as catalog_src
 from .sources import exports
 from .sources import feed as feed_src
 from .sources import irradiance as irr_src
+from .streaming import exports as stream_exports
+from .streaming import feed as stream_feed
 
 # Reporting date of the bundled data set (its readings end on 2026-06-30):
 # 2026 is the partial current year and 2025 the last completed one.
@@ -367,3 +369,28 @@ def run_charts_only(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "run_charts_only", data_dir)
     stored = _stored_feed_readings(spark, data_dir)
     return build.run_charts_only(spark, stored, _sites(spark, data_dir), _hourly_irradiance(spark, data_dir), out, AS_OF)
+
+
+# --- streaming -------------------------------------------------------------------
+
+
+def stream_clean_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_clean_feed_readings", data_dir)
+    return stream_feed.stream_clean_feed_readings(spark, data_dir, out, glob="meter_readings.parquet")
+
+
+def stream_feed_monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_feed_monthly_energy", data_dir)
+    return stream_feed.stream_feed_monthly_energy(spark, data_dir, out, glob="meter_readings.parquet")
+
+
+def stream_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_feed_completeness", data_dir)
+    return stream_feed.stream_feed_completeness(spark, data_dir, out, glob="meter_readings.parquet")
+
+
+def stream_ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_ingest_export_files", data_dir)
+    return stream_exports.stream_ingest_export_files(
+        spark, _sites(spark, data_dir), data_dir, out, glob="meter_export_lines.parquet"
+    )

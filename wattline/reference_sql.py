@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("wattline.operators", "wattline.sources", "wattline.plans")
+_PACKAGES = ("wattline.operators", "wattline.sources", "wattline.plans", "wattline.streaming")
 
 
 def reference_sql() -> dict[str, str]:
