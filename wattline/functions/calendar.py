@@ -49,7 +49,19 @@ def season_order_of_month(month: Column) -> Column:
 
 def micros_of_day(ts: Column) -> Column:
     """Microseconds since the wall-clock midnight of the same day."""
-    return F.timestamp_diff("MICROSECOND", F.to_date(ts).cast("timestamp_ntz"), ts)
+    seconds = F.date_part(F.lit("SECOND"), ts)  # seconds with their fraction, as a decimal
+    return (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Wall-clock microseconds since 1970-01-01 00:00, read from the date and clock parts.
+
+    ``timestamp_diff`` and casts to ``timestamp`` pass through the session time
+    zone; this does not, so differences between naive readings are the same in
+    every session.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86_400_000_000 + micros_of_day(ts)
 
 
 def is_on_quarter_hour(ts: Column) -> Column:
@@ -58,9 +70,9 @@ def is_on_quarter_hour(ts: Column) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def plus_slots(ts: Column, slots: Column) -> Column:
     """``ts`` moved by a whole number of quarter hours (wall-clock arithmetic)."""
-    return F.timestamp_add("MINUTE", slots * SLOT_MINUTES, ts)
+    return ts + F.make_dt_interval(mins=(slots * SLOT_MINUTES).cast("bigint"))

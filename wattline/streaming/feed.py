@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql import types as T
 
-from ..functions.calendar import SLOT_MICROS, month_start
+from ..functions.calendar import SLOT_MICROS, epoch_micros, micros_between, month_start
 from ..functions.spine import months_spine
 from ..sources import feed as feed_src
 from . import changelog
@@ -118,7 +118,7 @@ def stream_clean_feed_readings(spark: SparkSession, source_dir: str, out_dir: st
 # --- monthly energy ---------------------------------------------------------
 
 def _micros_since_epoch(ts):
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    return epoch_micros(ts)
 
 
 _MONTH_STATE = "ts_us array<bigint>, rid array<bigint>, kwh array<double>"
@@ -203,5 +203,5 @@ def feed_completeness_table(spark: SparkSession, out_dir: str) -> DataFrame:
     from ..operators.quality import completeness
 
     spans = changelog.current(spark, f"{out_dir}/spans", SPAN_SCHEMA, K)
-    expected = F.floor(F.timestamp_diff("MICROSECOND", F.col("first_ts"), F.col("last_ts")) / SLOT_MICROS) + 1
+    expected = F.floor(micros_between(F.col("first_ts"), F.col("last_ts")) / SLOT_MICROS) + 1
     return completeness(None, spans.withColumn("expected", expected.cast("bigint")))
