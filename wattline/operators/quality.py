@@ -66,25 +66,27 @@ def filled_slots(readings: DataFrame, bounds: DataFrame) -> DataFrame:
 def unfilled_runs(readings: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Every maximal run of unfilled slots: (K, first_ts, idx_from, idx_to, slots).
 
-    For each filled slot, the next filled one is found by ``lead`` inside its
-    grid block; the last filled slot of a block looks up the first filled slot of
-    the next non-empty block (one row per block, a small window per series); the
-    last one of all falls back to the end of the grid.
+    Runs inside a grid block come from ``lead`` over the filled slots of the
+    block; runs that cross block edges come from one row per block (its first
+    and last filled slot) and ``lead`` over the blocks of a series; the run
+    after the last filled slot ends at the end of the grid.  No window
+    partition ever holds more than one block of one series.
     """
     b = series_bounds(readings) if bounds is None else bounds
     f = filled_slots(readings, b).withColumn("block", F.floor(F.col("idx") / BLOCK_SLOTS))
-    in_block = f.withColumn(
-        "next_idx", F.lead("idx").over(Window.partitionBy(*K, "block").orderBy("idx"))
+    nxt = F.lead("idx").over(Window.partitionBy(*K, "block").orderBy("idx"))
+    inside = f.select(*K, "first_ts", (F.col("idx") + 1).alias("idx_from"), (nxt - 1).alias("idx_to"))
+    blocks = f.groupBy(*K, "first_ts", "expected", "block").agg(
+        F.min("idx").alias("block_min"), F.max("idx").alias("block_max")
     )
-    blocks = f.groupBy(*K, "block").agg(F.min("idx").alias("block_min"))
-    blocks = blocks.withColumn(
-        "next_block_min", F.lead("block_min").over(Window.partitionBy(*K).orderBy("block"))
-    )
-    nxt = F.coalesce(F.col("next_idx"), F.col("next_block_min"), F.col("expected"))
-    runs = in_block.join(blocks.select(*K, "block", "next_block_min"), [*K, "block"]).select(
-        *K, "first_ts", (F.col("idx") + 1).alias("idx_from"), (nxt - 1).alias("idx_to")
+    next_min = F.lead("block_min").over(Window.partitionBy(*K).orderBy("block"))
+    across = blocks.select(
+        *K,
+        "first_ts",
+        (F.col("block_max") + 1).alias("idx_from"),
+        (F.coalesce(next_min, F.col("expected")) - 1).alias("idx_to"),
     )
-    runs = runs.withColumn("slots", F.col("idx_to") - F.col("idx_from") + 1)
+    runs = inside.unionByName(across).withColumn("slots", F.col("idx_to") - F.col("idx_from") + 1)
     return runs.where(F.col("slots") > 0)
 
 

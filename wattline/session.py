@@ -2,7 +2,7 @@
 
 On a cluster the session comes from the platform; the library never overrides
 its settings.  Jobs that store tables or keep streaming checkpoints read the
-shared folder named by ``spark.checkpoint.dir`` (or ``wattline.output.dir`` when
+shared folder named by ``spark.checkpoint.dir`` (or ``spark.wattline.outputDir`` when
 the user names an explicit output root).
 """
 
@@ -13,7 +13,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "wattline.output.dir"
+OUTPUT_DIR_CONF = "spark.wattline.outputDir"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wattline") -> SparkSession:

@@ -53,18 +53,26 @@ def parsed_lines(raw: DataFrame) -> DataFrame:
     ``reason`` is NULL for a valid line, else the first of ``not_data`` (the date
     does not start like dd.dd.dddd), ``bad_time`` (not a real date-time) and
     ``bad_value`` (missing or not a finite number).
+
+    The parsed values come out of a one-row generator: a later filter on them
+    then stays above the generator instead of being pushed down (and repeated)
+    into the scan, so each line is parsed once, after the input was spread.
     """
-    d = strip(F.col("date_raw"))
-    t = strip(F.col("time_raw"))
-    v = F.translate(strip(F.col("value_raw")), ",", ".")
-    ts = parse_dmy_hms(d, t)
-    kwh = parse_decimal(v)
+    st = raw.select(
+        "*",
+        strip(F.col("date_raw")).alias("d"),
+        strip(F.col("time_raw")).alias("t"),
+        F.translate(strip(F.col("value_raw")), ",", ".").alias("v"),
+    )
+    values = F.struct(parse_dmy_hms(F.col("d"), F.col("t")).alias("ts"), parse_decimal(F.col("v")).alias("kwh"))
+    p = st.select("*", F.inline(F.array(values)))
+    d = F.col("d")
     reason = (
         F.when(d.isNull() | ~d.rlike(DMY_PREFIX_PATTERN), F.lit("not_data"))
-        .when(t.isNull() | ts.isNull(), F.lit("bad_time"))
-        .when(kwh.isNull(), F.lit("bad_value"))
+        .when(F.col("t").isNull() | F.col("ts").isNull(), F.lit("bad_time"))
+        .when(F.col("kwh").isNull(), F.lit("bad_value"))
     )
-    return raw.select("*", ts.alias("ts"), kwh.alias("kwh"), reason.alias("reason"))
+    return p.withColumn("reason", reason).drop("d", "t", "v")
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:
