@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import tables
 from .operators import audit, energy, fleet, profiles, quality, solar
 from .plans import build, ingest
-from .session import job_dir
+from .session import job_dir, materialize
 from .sources import catalog as catalog_src
 from .sources import exports
 from .sources import feed as feed_src
@@ -33,6 +33,11 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_src.readings(tables.feed(spark, data_dir))
 
 
+def _shared_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings computed once, for queries that use them in several branches."""
+    return materialize(_readings(spark, data_dir))
+
+
 def slice_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.slice_years(_readings(spark, data_dir), FIRST_YEAR, LAST_YEAR)
 
@@ -106,12 +111,12 @@ def missing_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _readings(spark, data_dir)
+    r = _shared_readings(spark, data_dir)
     return quality.completeness_report(r, profiles.heatmap_year(r, AS_OF))
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.series_summary(_readings(spark, data_dir), AS_OF)
+    return quality.series_summary(_shared_readings(spark, data_dir), AS_OF)
 
 
 # --- catalog, export files and the feed -------------------------------------
@@ -255,7 +260,7 @@ def align_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _readings(spark, data_dir)
+    r = _shared_readings(spark, data_dir)
     nullable = energy.monthly_energy_nullable(r, FIRST_YEAR, LAST_YEAR)
     return solar.missing_months(r.select("site_id", "measure"), nullable, _sites(spark, data_dir),
                                 monthly_irradiance(spark, data_dir))
@@ -270,7 +275,7 @@ def year_overlay_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fits(spark, data_dir):
-    r = _readings(spark, data_dir)
+    r = _shared_readings(spark, data_dir)
     sites = _sites(spark, data_dir)
     nullable = energy.monthly_energy_nullable(r, FIRST_YEAR, LAST_YEAR)
     aligned = solar.align_monthly(nullable, sites, monthly_irradiance(spark, data_dir))
@@ -293,7 +298,7 @@ def production_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def irradiance_study(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "irradiance_study", data_dir)
-    return build.irradiance_study(spark, _readings(spark, data_dir), _sites(spark, data_dir),
+    return build.irradiance_study(spark, _shared_readings(spark, data_dir), _sites(spark, data_dir),
                                   _hourly_irradiance(spark, data_dir), out, FIRST_YEAR, LAST_YEAR)
 
 
@@ -305,7 +310,7 @@ def annual_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annual_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _readings(spark, data_dir)
+    r = _shared_readings(spark, data_dir)
     return fleet.annual_quality_flags(fleet.annual_overview(r), quality.detect_gaps(r), AS_OF)
 
 
@@ -341,7 +346,7 @@ def annual_with_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annual_overview_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _readings(spark, data_dir)
+    r = _shared_readings(spark, data_dir)
     return fleet.annual_overview_chart_data(
         fleet.annual_overview(r), quality.detect_gaps(r), _sites(spark, data_dir),
         annual_irradiance(spark, data_dir), AS_OF,

@@ -79,6 +79,23 @@ def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
     return df
 
 
+def materialize(df):
+    """Computes ``df`` once into the shared checkpoint folder and cuts its lineage.
+
+    Used where one intermediate (such as the clean readings) feeds several
+    branches of a plan: without it every branch would rescan and re-shuffle the
+    input.  A reliable checkpoint survives the loss of executors.  Without a
+    configured checkpoint folder the frame is returned unchanged.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            return df
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """Root folder for stored tables: ``wattline.output.dir``, else under ``spark.checkpoint.dir``."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
