@@ -276,3 +276,15 @@ def test_gaps_and_slots_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert out["Europe/Zurich"] == out["UTC"] == out["America/New_York"]
     assert [g.slots for g in out["UTC"][0]] == [3 * 96]
+
+
+def test_monthly_completeness_adds_up(spark):
+    start = D(2025, 1, 30, 12, 0)
+    rows = [("s", "m", start + dt.timedelta(minutes=15 * i), 1.0) for i in range(0, 96 * 40) if i % 7]
+    rows.append(("s", "m", D(2025, 2, 2, 3, 7), 1.0))
+    r = readings(spark, rows)
+    months = quality.monthly_completeness(r).collect()
+    total = quality.completeness(r).collect()[0]
+    assert sum(m.expected for m in months) == total.expected
+    assert sum(m.present for m in months) == total.present
+    assert [m.month for m in months] == [dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)]

@@ -8,6 +8,7 @@ the shared folder of the session (see :mod:`wattline.session`).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ from .sources import irradiance as irr_src
 from .streaming import exports as stream_exports
 from .streaming import feed as stream_feed
 
+log = logging.getLogger("wattline")
+
 # Reporting date of the bundled data set (its readings end on 2026-06-30):
 # 2026 is the partial current year and 2025 the last completed one.
 AS_OF = dt.date(2026, 7, 1)
@@ -115,6 +118,10 @@ def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.completeness_report(r, profiles.heatmap_year(r, AS_OF))
 
 
+def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.monthly_completeness(_readings(spark, data_dir))
+
+
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.series_summary(_shared_readings(spark, data_dir), AS_OF)
 
@@ -152,7 +159,15 @@ def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _resolved(spark, data_dir)
+    """Resolved files per catalog series; series with no file are stored and logged."""
+    out = job_dir(spark, "resolve_export_files", data_dir)
+    resolved = _resolved(spark, data_dir)
+    missing = resolved.where(~resolved.found).select("site_id", "measure", "file_id")
+    missing.write.mode("overwrite").parquet(f"{out}/missing_files")
+    n = spark.read.parquet(f"{out}/missing_files").count()
+    if n:
+        log.warning("%d catalog series have no landed export file (listed in %s/missing_files)", n, out)
+    return resolved
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +246,15 @@ def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return irr_src.read_irradiance(tables.irradiance_lines(spark, data_dir))
+    """Header and data lines of the irradiance exports; files without a header or
+    irradiance column are stored and logged."""
+    out = job_dir(spark, "read_irradiance", data_dir)
+    lines = tables.irradiance_lines(spark, data_dir)
+    irr_src.files_without_header(lines).write.mode("overwrite").parquet(f"{out}/irradiance_problems")
+    n = spark.read.parquet(f"{out}/irradiance_problems").count()
+    if n:
+        log.warning("%d irradiance files lack a header or an irradiance column (listed in %s)", n, out)
+    return irr_src.read_irradiance(lines)
 
 
 def clean_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -215,3 +215,40 @@ def series_summary(readings: DataFrame, as_of: dt.date) -> DataFrame:
             F.coalesce(F.col("gaps"), F.lit(0)).cast("int").alias("gaps"),
         )
     )
+
+
+def monthly_completeness(readings: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """Completeness per series and calendar month of its span.
+
+    ``expected`` counts the slots of the series' grid (anchored at its first
+    reading) that fall in the month, ``present`` the readings in the month; the
+    months of a series add up exactly to its :func:`completeness` figures, so a
+    meter whose data degraded shows when it happened.
+    """
+    from ..functions.calendar import month_start
+    from ..functions.spine import months_spine
+
+    b = series_bounds(readings) if bounds is None else bounds
+    counts = readings.groupBy(*K, month_start(F.col("ts")).alias("month")).agg(F.count(F.lit(1)).alias("present"))
+    months = months_spine(
+        b.select(*K, "first_ts", "expected", month_start(F.col("first_ts")).alias("m0"),
+                 month_start(F.col("last_ts")).alias("m1")),
+        [*K, "first_ts", "expected"], "m0", "m1",
+    )
+
+    def slots_before(t):
+        # grid slots strictly before wall-clock instant ``t``, clamped to the grid
+        n = F.ceil(micros_between(F.col("first_ts"), t) / SLOT_MICROS)
+        return F.least(F.greatest(n, F.lit(0)), F.col("expected"))
+
+    start = F.col("month").cast("timestamp_ntz")
+    end = F.add_months(F.col("month"), 1).cast("timestamp_ntz")
+    expected = (slots_before(end) - slots_before(start)).cast("bigint")
+    j = months.join(counts, [*K, "month"], "left").select(
+        *K, "month", expected.alias("expected"), F.coalesce("present", F.lit(0)).cast("bigint").alias("present")
+    )
+    missing = F.col("expected") - F.col("present")
+    return j.select(
+        *K, "month", "expected", "present", missing.alias("missing"),
+        F.when(F.col("expected") > 0, F.bround(missing * 100.0 / F.col("expected"), 2)).alias("pct_missing"),
+    )
