@@ -31,7 +31,9 @@ def annual_overview(readings: DataFrame, sums: DataFrame | None = None) -> DataF
     y = yearly_sums(monthly_sums(readings) if sums is None else sums)
     span = y.groupBy(*K).agg(F.min("year").alias("y0"), F.max("year").alias("y1"))
     years = span.select("measure", F.explode(F.sequence("y0", "y1")).alias("year")).distinct()
-    grid = span.select(*K).join(years, "measure")
+    # At most one row per measure and calendar year: a proven small side, broadcast
+    # so the join on the two-valued measure key never funnels into two tasks.
+    grid = span.select(*K).join(F.broadcast(years), "measure")
     return grid.join(y, [*K, "year"], "left").select(
         "measure",
         "site_id",

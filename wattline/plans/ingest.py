@@ -66,7 +66,8 @@ def ingest_irradiance_exports(spark: SparkSession, lines: DataFrame, out_dir: st
     """
     sinks.write_table(irradiance.files_without_header(lines), f"{out_dir}/irradiance_problems")
     hourly = irradiance.hourly_irradiance(lines)
-    sinks.write_table(hourly.repartition("location_id"), f"{out_dir}/irradiance", ("location_id",))
+    by_year = hourly.repartition("location_id", F.year("ts"))
+    sinks.write_table(by_year, f"{out_dir}/irradiance", ("location_id",))
     return spark.read.parquet(f"{out_dir}/irradiance").select(
         "location_id", "file_name", "line_no", "ts", "irr_wm2", "kwh_m2"
     )
