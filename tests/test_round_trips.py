@@ -1,6 +1,7 @@
 """Queries without reference SQL, checked against the long forms they are built from."""
 
 import glob
+import math
 import os
 import tempfile
 
@@ -46,7 +47,8 @@ def test_approximate_scale_within_rank_bound(spark, sf001):
             continue
         n = len(p)
         target = 0.98 * (n - 1)
-        ranks = [i for i, v in enumerate(p) if v == row.scale]
+        # cell means are recomputed per action, so equal values may differ in the last bits
+        ranks = [i for i, v in enumerate(p) if math.isclose(v, row.scale, rel_tol=1e-12, abs_tol=1e-15)]
         assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n + 1e-9
 
 
