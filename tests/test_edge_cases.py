@@ -288,3 +288,16 @@ def test_monthly_completeness_adds_up(spark):
     assert sum(m.expected for m in months) == total.expected
     assert sum(m.present for m in months) == total.present
     assert [m.month for m in months] == [dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)]
+
+
+def test_approximate_scale_on_a_large_series(spark):
+    values = [((i * 7919) % 5000) / 100.0 + 0.01 for i in range(5000)]
+    cells = spark.createDataFrame(
+        [("s", "m", 2025, 1 + i // 24, i % 24, v) for i, v in enumerate(values)],
+        "site_id string, measure string, year int, day_of_year int, hour int, kwh double",
+    )
+    row = profiles.heatmap_scale(cells, approx=True).collect()[0]
+    p = sorted(values)
+    target = 0.98 * (len(p) - 1)
+    ranks = [i for i, v in enumerate(p) if v == row.scale]
+    assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * len(p)

@@ -49,7 +49,8 @@ def test_approximate_scale_within_rank_bound(spark, sf001):
         target = 0.98 * (n - 1)
         # cell means are recomputed per action, so equal values may differ in the last bits
         ranks = [i for i, v in enumerate(p) if math.isclose(v, row.scale, rel_tol=1e-12, abs_tol=1e-15)]
-        assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n + 1e-9
+        # within 1 % of n, or the nearest position where no position is that close
+        assert ranks and min(abs(i - target) for i in ranks) <= max(0.01 * n, 0.5) + 1e-9
 
 
 def test_charts_only_writes_every_table(spark, sf001):
