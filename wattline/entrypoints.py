@@ -42,87 +42,108 @@ def _shared_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings of the whole years FIRST_YEAR..LAST_YEAR (bounds pushed to the scan)."""
     return energy.slice_years(_readings(spark, data_dir), FIRST_YEAR, LAST_YEAR)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings with slot of day, month, season, hour, day of year and year."""
     return energy.calendar_features(_readings(spark, data_dir))
 
 
 def monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MWh per series and month over its span; months without readings are 0."""
     return energy.monthly_energy(_readings(spark, data_dir))
 
 
 def monthly_energy_nullable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MWh per series and month within FIRST_YEAR..LAST_YEAR; months without readings NULL."""
     return energy.monthly_energy_nullable(_readings(spark, data_dir), FIRST_YEAR, LAST_YEAR)
 
 
 def annual_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MWh per series and calendar year over its span; empty years are 0."""
     return energy.annual_energy(_readings(spark, data_dir))
 
 
 def year_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly MWh as year x month per series, NULL outside the span, last year flagged."""
     return energy.year_overlay(energy.monthly_energy(_readings(spark, data_dir)))
 
 
 def year_overlay_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year overlay with twelve month columns m01..m12."""
     return energy.year_overlay_wide(energy.year_overlay(energy.monthly_energy(_readings(spark, data_dir))))
 
 
 def typical_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal typical day: kW per season and quarter-hour slot, 384 rows per series."""
     return profiles.typical_day(_readings(spark, data_dir))
 
 
 def typical_day_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal typical day with one kW column per season, 96 rows per series."""
     return profiles.typical_day_wide(_readings(spark, data_dir))
 
 
 def heatmap_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year shown in each series' heatmap as of AS_OF."""
     return profiles.heatmap_year(_readings(spark, data_dir), AS_OF)
 
 
 def heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean quarter-hour kWh per day and hour of each series' heatmap year."""
     return profiles.heatmap(_readings(spark, data_dir), AS_OF)
 
 
 def heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heatmap as hour rows with one column per day of year (d001..d366)."""
     return profiles.heatmap_matrix(profiles.heatmap(_readings(spark, data_dir), AS_OF))
 
 
 def heatmap_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heatmap colour scale: exact 98th percentile of positive cells, and whether a cell is empty."""
     return profiles.heatmap_scale(profiles.heatmap(_readings(spark, data_dir), AS_OF))
 
 
 def heatmap_scale_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heatmap colour scale with bounded memory per series (member near the 98th percentile)."""
     return profiles.heatmap_scale(profiles.heatmap(_readings(spark, data_dir), AS_OF), approx=True)
 
 
 def completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected, present and missing quarter hours per series, and percent missing."""
     return quality.completeness(_readings(spark, data_dir))
 
 
 def detect_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of at least two days of missing quarter hours per series."""
     return quality.detect_gaps(_readings(spark, data_dir))
 
 
 def rank_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long gaps ranked per series, longest first, ties in time order."""
     return quality.rank_gaps(quality.detect_gaps(_readings(spark, data_dir)))
 
 
 def missing_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every missing quarter-hour timestamp between each series' first and last reading."""
     return quality.missing_slots(_readings(spark, data_dir))
 
 
 def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested completeness record per series with heatmap year and ranked gaps."""
     r = _shared_readings(spark, data_dir)
     return quality.completeness_report(r, profiles.heatmap_year(r, AS_OF))
 
 
 def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness per series and month, adding up to the series figures."""
     return quality.monthly_completeness(_readings(spark, data_dir))
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per series: months, total MWh, heatmap year, percent present, long gaps."""
     return quality.series_summary(_shared_readings(spark, data_dir), AS_OF)
 
 
@@ -155,6 +176,7 @@ def _hourly_irradiance(spark, data_dir):
 
 
 def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog series: each site and measure with an export file id."""
     return catalog_src.series_catalog(_sites(spark, data_dir))
 
 
@@ -171,40 +193,49 @@ def resolve_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed export file, the catalog series it matches, and whether it is used."""
     return catalog_src.landing_file_inventory(catalog_src.series_catalog(_sites(spark, data_dir)), _lines(spark, data_dir))
 
 
 def read_load_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw date, time and value fields of the resolved export files' lines."""
     return _raw_exports(spark, data_dir).drop("line")
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid export lines as timestamped kWh readings (repeated timestamps kept)."""
     return exports.clean_readings(_raw_exports(spark, data_dir))
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One export reading per series and timestamp: the valid line with the smallest number."""
     return exports.dedupe_readings(exports.parsed_lines(_raw_exports(spark, data_dir)))
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingested series: readings held, first and last month."""
     return exports.ingest_summary(exports.dedupe_readings(exports.parsed_lines(_raw_exports(spark, data_dir))))
 
 
 def export_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: valid lines, distinct, repeated and conflicting timestamps."""
     return exports.export_duplicate_report(exports.parsed_lines(_raw_exports(spark, data_dir)))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected export lines with their reason, stored for inspection."""
     out = job_dir(spark, "quarantine_bad_lines", data_dir)
     return ingest.quarantine_bad_lines(spark, _sites(spark, data_dir), _lines(spark, data_dir), out)
 
 
 def ingest_load_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files → clean deduplicated readings, stored by measure and year."""
     out = job_dir(spark, "ingest_load_curves", data_dir)
     return ingest.ingest_load_curves(spark, _sites(spark, data_dir), _lines(spark, data_dir), out)
 
 
 def clean_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed → one clean reading per series and quarter hour, stored; quarantine and unknown sites stored too."""
     out = job_dir(spark, "clean_feed_readings", data_dir)
     return ingest.clean_feed_readings(spark, tables.feed(spark, data_dir), _sites(spark, data_dir), out)
 
@@ -214,16 +245,19 @@ def _stored_feed_readings(spark, data_dir):
 
 
 def merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings where export-file series replace their feed readings."""
     out = job_dir(spark, "merge_readings", data_dir)
     files = ingest_load_curves(spark, data_dir)
     return ingest.merge_readings(spark, files, _stored_feed_readings(spark, data_dir), out)
 
 
 def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed series: total, invalid, duplicate, kept and off-grid messages, known site."""
     return feed_src.feed_validation_report(tables.feed(spark, data_dir), _sites(spark, data_dir))
 
 
 def catalog_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues of the site catalog against files, feed and irradiance exports, stored for review."""
     out = job_dir(spark, "catalog_validation", data_dir)
     issues = audit.catalog_validation(
         _sites(spark, data_dir), _resolved(spark, data_dir), _readings(spark, data_dir),
@@ -234,11 +268,13 @@ def catalog_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_file_and_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly energy of series delivered both as export files and through the feed."""
     files = exports.export_readings(_sites(spark, data_dir), _lines(spark, data_dir))
     return audit.reconcile_file_and_feed(files, _readings(spark, data_dir))
 
 
 def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals that change once messages received after LATE_CUTOFF are included."""
     return audit.late_data_restatement(tables.feed(spark, data_dir), LATE_CUTOFF)
 
 
@@ -258,19 +294,23 @@ def read_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly W/m² and kWh/m² per location, bad values NULL, negatives 0."""
     return _hourly_irradiance(spark, data_dir)
 
 
 def ingest_irradiance_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Irradiance exports → clean hourly table stored by location; problem files stored."""
     out = job_dir(spark, "ingest_irradiance_exports", data_dir)
     return ingest.ingest_irradiance_exports(spark, tables.irradiance_lines(spark, data_dir), out)
 
 
 def monthly_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kWh/m² per location and month over its span; empty months 0."""
     return solar.monthly_irradiance(_hourly_irradiance(spark, data_dir))
 
 
 def annual_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kWh/m² per location and year over its span; empty years 0."""
     return solar.annual_irradiance(_hourly_irradiance(spark, data_dir))
 
 
@@ -279,10 +319,12 @@ def _nullable(spark, data_dir):
 
 
 def align_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months where a production series and its location's irradiance both have a value."""
     return solar.align_monthly(_nullable(spark, data_dir), _sites(spark, data_dir), monthly_irradiance(spark, data_dir))
 
 
 def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per production series: irradiance months of its location without production."""
     r = _shared_readings(spark, data_dir)
     nullable = energy.monthly_energy_nullable(r, FIRST_YEAR, LAST_YEAR)
     return solar.missing_months(r.select("site_id", "measure"), nullable, _sites(spark, data_dir),
@@ -290,10 +332,12 @@ def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean per month of year for production series and irradiance locations."""
     return solar.monthly_climatology(_nullable(spark, data_dir), monthly_irradiance(spark, data_dir))
 
 
 def year_overlay_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year x month values of production and irradiance where a value exists."""
     return energy.year_overlay_sparse(_nullable(spark, data_dir), monthly_irradiance(spark, data_dir))
 
 
@@ -307,19 +351,23 @@ def _fits(spark, data_dir):
 
 
 def irradiance_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fit of monthly MWh on monthly kWh/m² per production series."""
     return _fits(spark, data_dir)[1].drop("x_min", "x_max")
 
 
 def regression_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fit evaluated at 100 evenly spaced irradiance values."""
     return solar.regression_line(_fits(spark, data_dir)[1])
 
 
 def production_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per aligned month: production expected by the fit, residual and ratio."""
     aligned, fits = _fits(spark, data_dir)
     return solar.production_residuals(aligned, fits)
 
 
 def irradiance_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The irradiance study: stores its tables and returns one fit per series."""
     out = job_dir(spark, "irradiance_study", data_dir)
     return build.irradiance_study(spark, _shared_readings(spark, data_dir), _sites(spark, data_dir),
                                   _hourly_irradiance(spark, data_dir), out, FIRST_YEAR, LAST_YEAR)
@@ -329,46 +377,56 @@ def irradiance_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annual_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MWh per measure, site and year over the union of the measure's years."""
     return fleet.annual_overview(_readings(spark, data_dir))
 
 
 def annual_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual overview with long-gap and partial-year flags."""
     r = _shared_readings(spark, data_dir)
     return fleet.annual_quality_flags(fleet.annual_overview(r), quality.detect_gaps(r), AS_OF)
 
 
 def annual_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual overview with stacked-bar bounds in catalog display order."""
     return fleet.annual_stack(fleet.annual_overview(_readings(spark, data_dir)), _sites(spark, data_dir))
 
 
 def fleet_annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet MWh per measure and year, current-year mark, axis maximum."""
     return fleet.fleet_annual_totals(fleet.annual_overview(_readings(spark, data_dir)), AS_OF)
 
 
 def fleet_monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet MWh per measure and month, series spanning it and series with data."""
     return fleet.fleet_monthly_energy(_readings(spark, data_dir))
 
 
 def installation_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites with a production file: start month and days online at AS_OF."""
     return fleet.installation_timeline(_sites(spark, data_dir), AS_OF)
 
 
 def completeness_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade of every catalog series and series with readings: good, warn, bad or n/d."""
     comp = quality.completeness(_readings(spark, data_dir))
     return quality.completeness_grade(comp, catalog_src.series_catalog(_sites(spark, data_dir)))
 
 
 def fleet_grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of series per measure and grade."""
     return fleet.fleet_grade_counts(completeness_grade(spark, data_dir))
 
 
 def annual_with_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production overview rows with the annual irradiance of the site's location."""
     return fleet.annual_with_irradiance(
         fleet.annual_overview(_readings(spark, data_dir)), _sites(spark, data_dir), annual_irradiance(spark, data_dir)
     )
 
 
 def annual_overview_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows: energy, flags, stack bounds, fleet total and irradiance."""
     r = _shared_readings(spark, data_dir)
     return fleet.annual_overview_chart_data(
         fleet.annual_overview(r), quality.detect_gaps(r), _sites(spark, data_dir),
@@ -380,12 +438,14 @@ def annual_overview_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores every per-series aggregate and the completeness report; returns the summary."""
     out = job_dir(spark, "build_aggregates", data_dir)
     stored = _stored_feed_readings(spark, data_dir)
     return build.build_aggregates(spark, stored, _hourly_irradiance(spark, data_dir), out, AS_OF)
 
 
 def run_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full run over the data folder; one status row per catalog series."""
     out = job_dir(spark, "run_full_build", data_dir)
     return build.run_full_build(
         spark, _sites(spark, data_dir), _lines(spark, data_dir), tables.feed(spark, data_dir),
@@ -394,6 +454,7 @@ def run_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_charts_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aggregates and chart tables from stored readings; one status row per table."""
     out = job_dir(spark, "run_charts_only", data_dir)
     stored = _stored_feed_readings(spark, data_dir)
     return build.run_charts_only(spark, stored, _sites(spark, data_dir), _hourly_irradiance(spark, data_dir), out, AS_OF)
@@ -403,21 +464,25 @@ def run_charts_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed clean feed: current winning message per series and timestamp."""
     out = job_dir(spark, "stream_clean_feed_readings", data_dir)
     return stream_feed.stream_clean_feed_readings(spark, data_dir, out, glob="meter_readings.parquet")
 
 
 def stream_feed_monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed monthly MWh per series, kept current as messages arrive."""
     out = job_dir(spark, "stream_feed_monthly_energy", data_dir)
     return stream_feed.stream_feed_monthly_energy(spark, data_dir, out, glob="meter_readings.parquet")
 
 
 def stream_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed completeness per series, revised as late messages arrive."""
     out = job_dir(spark, "stream_feed_completeness", data_dir)
     return stream_feed.stream_feed_completeness(spark, data_dir, out, glob="meter_readings.parquet")
 
 
 def stream_ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed export ingestion: current readings of each series' resolved file."""
     out = job_dir(spark, "stream_ingest_export_files", data_dir)
     return stream_exports.stream_ingest_export_files(
         spark, _sites(spark, data_dir), data_dir, out, glob="meter_export_lines.parquet"
