@@ -301,3 +301,35 @@ def test_approximate_scale_on_a_large_series(spark):
     target = 0.98 * (len(p) - 1)
     ranks = [i for i, v in enumerate(p) if v == row.scale]
     assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * len(p)
+
+
+def test_catalog_validation_issues(spark):
+    from wattline.operators import audit
+    from wattline.sources import exports as ex
+
+    sites = spark.createDataFrame(
+        [
+            ("A", dt.date(2020, 1, 1), "LOC1", {"injection": "id-1", "production": None}),
+            ("B", dt.date(2020, 1, 1), "LOC1", {"injection": None, "production": "id-1"}),
+            ("C", dt.date(2020, 1, 1), "LOC1", {"injection": None, "production": None}),
+            ("D", None, None, {"injection": None, "production": None}),
+            ("E", dt.date(2020, 1, 1), "LOC", {"injection": "id-2", "production": None}),
+        ],
+        "site_id string, online_since date, location_id string, files map<string,string>",
+    ).withColumn("site_order", F.lit(1)).withColumn("site_name", F.lit("x"))
+    lines = spark.createDataFrame([("LoadCurve_id-1_1.csv", 1, "h")], "file_name string, line_no bigint, line string")
+    irr = spark.createDataFrame([("LOC1/a.csv", 1, "time,G(i)")], "file_name string, line_no bigint, line string")
+    r = readings(spark, [("D", "injection", D(2025, 1, 1), 1.0)])
+    got = sorted(
+        ((x.site_id, x.measure, x.issue) for x in audit.catalog_validation(sites, ex.resolved_files(sites, lines), r, irr).collect()),
+        key=lambda t: (t[0], t[1] or "", t[2]),
+    )
+    assert got == [
+        ("A", "injection", "shared_file_id"),
+        ("B", "production", "shared_file_id"),
+        ("C", None, "no_data"),
+        ("D", None, "no_location"),
+        ("D", None, "no_online_since"),
+        ("E", None, "unknown_location"),
+        ("E", "injection", "no_file"),
+    ]

@@ -73,7 +73,13 @@ def test_build_aggregates_stores_the_operator_outputs(spark, sf001):
     stored = spark.read.parquet(f"{out}/monthly")
     fresh = entrypoints.monthly_energy(spark, sf001)
     assert stored.exceptAll(fresh).count() == 0 and fresh.exceptAll(stored).count() == 0
-    report = spark.read.json(f"{out}/completeness_report")
+    from wattline.operators import quality
+    from wattline.sources import sinks
+
+    report = sinks.read_completeness_report(spark, f"{out}/completeness_report")
+    years = spark.read.parquet(f"{out}/heatmap_year")
+    fresh_report = quality.completeness_report(readings, years)
     assert report.count() == summary.count()
+    assert report.exceptAll(fresh_report).count() == 0
     assert glob.glob(f"{out}/typical_day/*.parquet") and glob.glob(f"{out}/heatmap/*.parquet")
     assert glob.glob(f"{out}/annual_irradiance/*.parquet") and glob.glob(f"{out}/annual/*.parquet")

@@ -465,25 +465,25 @@ def run_charts_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed clean feed: current winning message per series and timestamp."""
-    out = job_dir(spark, "stream_clean_feed_readings", data_dir)
+    out = job_dir(spark, f"stream_clean_feed_readings_v{stream_feed.STATE_VERSION}", data_dir)
     return stream_feed.stream_clean_feed_readings(spark, data_dir, out, glob="meter_readings.parquet")
 
 
 def stream_feed_monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed monthly MWh per series, kept current as messages arrive."""
-    out = job_dir(spark, "stream_feed_monthly_energy", data_dir)
+    out = job_dir(spark, f"stream_feed_monthly_energy_v{stream_feed.STATE_VERSION}", data_dir)
     return stream_feed.stream_feed_monthly_energy(spark, data_dir, out, glob="meter_readings.parquet")
 
 
 def stream_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed completeness per series, revised as late messages arrive."""
-    out = job_dir(spark, "stream_feed_completeness", data_dir)
+    out = job_dir(spark, f"stream_feed_completeness_v{stream_feed.STATE_VERSION}", data_dir)
     return stream_feed.stream_feed_completeness(spark, data_dir, out, glob="meter_readings.parquet")
 
 
 def stream_ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed export ingestion: current readings of each series' resolved file."""
-    out = job_dir(spark, "stream_ingest_export_files", data_dir)
+    out = job_dir(spark, f"stream_ingest_export_files_v{stream_feed.STATE_VERSION}", data_dir)
     return stream_exports.stream_ingest_export_files(
         spark, _sites(spark, data_dir), data_dir, out, glob="meter_export_lines.parquet"
     )

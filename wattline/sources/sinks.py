@@ -39,3 +39,15 @@ def read_readings(spark: SparkSession, path: str, columns: Sequence[str] = ("sit
 def write_json(df: DataFrame, path: str) -> None:
     """One JSON record per row (e.g. the nested completeness report)."""
     df.write.mode("overwrite").json(path)
+
+
+# Schema of the stored completeness report (one JSON record per series).
+COMPLETENESS_REPORT_SCHEMA = (
+    "site_id string, measure string, start_date date, end_date date, expected bigint, present bigint, "
+    "missing bigint, pct_missing double, heatmap_year int, gaps array<struct<start:date,end:date,days:double>>"
+)
+
+
+def read_completeness_report(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a stored completeness report with its explicit schema (no inference)."""
+    return spark.read.schema(COMPLETENESS_REPORT_SCHEMA).json(path)
