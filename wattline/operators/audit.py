@@ -88,12 +88,27 @@ def _utc_text(t: dt.datetime) -> str:
 
 
 def late_data_restatement(feed: DataFrame, cutoff: dt.datetime, tolerance: float = 1e-9) -> DataFrame:
-    """Monthly totals that differ between data received by ``cutoff`` (UTC) and all data."""
+    """Monthly totals that differ between data received by ``cutoff`` (UTC) and all data.
+
+    One deduplication pass yields both answers: per (series, ts) the winner of all
+    usable messages, and the winner of those received by the cutoff (``min_by``
+    skips rows whose ordering is NULL), so the feed is shuffled once.
+    """
     limit = F.lit(_utc_text(cutoff)).cast("timestamp")
-    before = monthly_energy(feed_src.readings(feed.where(F.col("received_at") <= limit))).withColumnRenamed(
-        "mwh", "mwh_before"
+    early = F.col("received_at") <= limit
+    both = (
+        feed_src.usable(feed)
+        .groupBy(*K, "ts")
+        .agg(
+            F.min_by("kwh", "reading_id").alias("kwh_after"),
+            F.min_by("kwh", F.when(early, F.col("reading_id"))).alias("kwh_before"),
+            F.count_if(early).alias("n_before"),
+        )
     )
-    after = monthly_energy(feed_src.readings(feed)).withColumnRenamed("mwh", "mwh_after")
+    before = monthly_energy(
+        both.where(F.col("n_before") > 0).select(*K, "ts", F.col("kwh_before").alias("kwh"))
+    ).withColumnRenamed("mwh", "mwh_before")
+    after = monthly_energy(both.select(*K, "ts", F.col("kwh_after").alias("kwh"))).withColumnRenamed("mwh", "mwh_after")
     j = before.join(after, [*K, "month"], "full")
     b, a = F.col("mwh_before"), F.col("mwh_after")
     changed = b.isNull() | a.isNull() | (F.abs(b - a) > tolerance)
