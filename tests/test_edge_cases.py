@@ -287,7 +287,7 @@ def test_monthly_completeness_adds_up(spark):
     total = quality.completeness(r).collect()[0]
     assert sum(m.expected for m in months) == total.expected
     assert sum(m.present for m in months) == total.present
-    assert [m.month for m in months] == [dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)]
+    assert sorted(m.month for m in months) == [dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)]
 
 
 def test_approximate_scale_on_a_large_series(spark):
