@@ -96,6 +96,11 @@ def heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.heatmap(_readings(spark, data_dir), AS_OF)
 
 
+def heatmap_month_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day of year of each month start in every series' heatmap year (the heatmap's axis ticks)."""
+    return profiles.heatmap_month_ticks(profiles.heatmap_year(_readings(spark, data_dir), AS_OF))
+
+
 def heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap as hour rows with one column per day of year (d001..d366)."""
     return profiles.heatmap_matrix(profiles.heatmap(_readings(spark, data_dir), AS_OF))

@@ -72,6 +72,19 @@ def heatmap_year(readings: DataFrame, as_of: dt.date) -> DataFrame:
     return heatmap_year_from_monthly(monthly_sums(readings), as_of)
 
 
+def heatmap_month_ticks(years: DataFrame) -> DataFrame:
+    """Axis ticks of each series' heatmap: day of year of every month start in its year.
+
+    ``years`` is the heatmap year per series; leap years shift the ticks after
+    February by one day.
+    """
+    months = F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")
+    return years.select(*K, "year", months).select(
+        *K, "year", F.col("month").cast("int").alias("month"),
+        F.dayofyear(F.make_date("year", "month", F.lit(1))).alias("day_of_year"),
+    )
+
+
 def heatmap_days(readings: DataFrame, years: DataFrame) -> DataFrame:
     """Per series and day of its heatmap year that has readings: 24 hourly means.
 
