@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_start, season_of_month, slot_of_day
-from ..functions.spine import months_spine, range_spine
+from ..functions.spine import fill_span, range_spine
 
 K = ["site_id", "measure"]
 
@@ -57,11 +57,7 @@ def monthly_sums(readings: DataFrame, keys=K) -> DataFrame:
 
 
 def _spanned_months(sums: DataFrame, keys, value: str, fill) -> DataFrame:
-    bounds = sums.groupBy(*keys).agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    spine = months_spine(bounds, keys, "first", "last")
-    joined = spine.join(sums, [*keys, "month"], "left")
-    v = F.col(value)
-    return joined.select(*keys, "month", (F.coalesce(v, F.lit(fill)) if fill is not None else v).alias(value))
+    return fill_span(sums, keys, "month", value, F.expr("INTERVAL 1 MONTH"), fill)
 
 
 def monthly_energy(readings: DataFrame) -> DataFrame:
@@ -85,11 +81,8 @@ def monthly_energy_nullable(readings: DataFrame, first_year: int, last_year: int
 def annual_from_monthly(sums: DataFrame, keys=K) -> DataFrame:
     """Per key and year of span: MWh from monthly kWh sums, 0 for empty years."""
     yearly = sums.groupBy(*keys, F.year("month").alias("year")).agg((F.sum("kwh") / 1000).alias("mwh"))
-    bounds = yearly.groupBy(*keys).agg(F.min("year").alias("first"), F.max("year").alias("last"))
-    spine = range_spine(bounds, keys, "first", "last", "year")
-    return spine.join(yearly, [*keys, "year"], "left").select(
-        *keys, F.col("year").cast("int").alias("year"), F.coalesce("mwh", F.lit(0.0)).alias("mwh")
-    )
+    filled = fill_span(yearly, keys, "year", "mwh", None, 0.0)
+    return filled.select(*keys, F.col("year").cast("int").alias("year"), "mwh")
 
 
 def annual_energy(readings: DataFrame) -> DataFrame:

@@ -96,16 +96,14 @@ def fleet_annual_totals(overview: DataFrame, as_of: dt.date) -> DataFrame:
 
 def fleet_monthly_energy(readings: DataFrame) -> DataFrame:
     """Per measure and month: fleet MWh, series spanning the month, series with data in it."""
-    from ..functions.spine import months_spine
-
-    sums = monthly_sums(readings)
-    bounds = sums.groupBy(*K).agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    spine = months_spine(bounds, K, "first", "last")
-    j = spine.join(sums, [*K, "month"], "left")
-    return j.groupBy("measure", "month").agg(
-        F.coalesce(F.sum("kwh") / 1000, F.lit(0.0)).alias("mwh"),
+    from ..functions.spine import fill_span
+
+    sums = monthly_sums(readings).select(*K, "month", F.struct("kwh", "n").alias("v"))
+    months = fill_span(sums, K, "month", "v", F.expr("INTERVAL 1 MONTH"))
+    return months.groupBy("measure", "month").agg(
+        F.coalesce(F.sum("v.kwh") / 1000, F.lit(0.0)).alias("mwh"),
         F.count(F.lit(1)).alias("series"),
-        F.count_if(F.col("n").isNotNull()).alias("with_data"),
+        F.count("v").alias("with_data"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_start
-from ..functions.spine import months_spine, range_spine
+from ..functions.spine import fill_span
 
 LOC = ["location_id"]
 # Points of the plotted fit line.
@@ -22,24 +22,19 @@ LINE_POINTS = 100
 
 def monthly_irradiance(hourly: DataFrame) -> DataFrame:
     """kWh/m² per location and month from its first to its last month; empty months 0."""
-    sums = hourly.groupBy(*LOC, month_start(F.col("ts")).alias("month")).agg(F.sum("kwh_m2").alias("kwh_m2"))
-    bounds = sums.groupBy(*LOC).agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    return (
-        months_spine(bounds, LOC, "first", "last")
-        .join(sums, [*LOC, "month"], "left")
-        .select(*LOC, "month", F.coalesce("kwh_m2", F.lit(0.0)).alias("kwh_m2"))
+    sums = hourly.groupBy(*LOC, month_start(F.col("ts")).alias("month")).agg(
+        F.coalesce(F.sum("kwh_m2"), F.lit(0.0)).alias("kwh_m2")
     )
+    return fill_span(sums, LOC, "month", "kwh_m2", F.expr("INTERVAL 1 MONTH"), 0.0)
 
 
 def annual_irradiance(hourly: DataFrame) -> DataFrame:
     """kWh/m² per location and year from its first to its last year; empty years 0."""
-    sums = hourly.groupBy(*LOC, F.year("ts").alias("year")).agg(F.sum("kwh_m2").alias("kwh_m2"))
-    bounds = sums.groupBy(*LOC).agg(F.min("year").alias("first"), F.max("year").alias("last"))
-    return (
-        range_spine(bounds, LOC, "first", "last", "year")
-        .join(sums, [*LOC, "year"], "left")
-        .select(*LOC, F.col("year").cast("int").alias("year"), F.coalesce("kwh_m2", F.lit(0.0)).alias("kwh_m2"))
+    sums = hourly.groupBy(*LOC, F.year("ts").alias("year")).agg(
+        F.coalesce(F.sum("kwh_m2"), F.lit(0.0)).alias("kwh_m2")
     )
+    filled = fill_span(sums, LOC, "year", "kwh_m2", None, 0.0)
+    return filled.select(*LOC, F.col("year").cast("int").alias("year"), "kwh_m2")
 
 
 def production_series_locations(sites: DataFrame) -> DataFrame:
