@@ -27,18 +27,22 @@ def annual_overview(readings: DataFrame, sums: DataFrame | None = None) -> DataF
 
     Each site's years run from its first to its last year; a measure's year set is
     the union of those ranges (holes between ranges stay out).  Absent cells are 0.
+    One aggregate per series gathers its yearly sums (a map bounded by the
+    calendar), so the readings are scanned once; the per-measure year list is at
+    most one row per measure and year and is broadcast.
     """
     y = yearly_sums(monthly_sums(readings) if sums is None else sums)
-    span = y.groupBy(*K).agg(F.min("year").alias("y0"), F.max("year").alias("y1"))
-    years = span.select("measure", F.explode(F.sequence("y0", "y1")).alias("year")).distinct()
-    # At most one row per measure and calendar year: a proven small side, broadcast
-    # so the join on the two-valued measure key never funnels into two tasks.
-    grid = span.select(*K).join(F.broadcast(years), "measure")
-    return grid.join(y, [*K, "year"], "left").select(
+    per_series = y.groupBy(*K).agg(F.map_from_entries(F.collect_list(F.struct("year", "kwh"))).alias("kwh_by_year"))
+    # The span comes from the gathered years, so both uses below share one aggregate
+    # (a separate min/max would be re-derived from the raw readings by the optimizer).
+    span = F.sequence(F.array_min(F.map_keys("kwh_by_year")), F.array_max(F.map_keys("kwh_by_year")))
+    years = per_series.select("measure", F.explode(span).alias("year")).distinct()
+    grid = per_series.select(*K, "kwh_by_year").join(F.broadcast(years), "measure")
+    return grid.select(
         "measure",
         "site_id",
         F.col("year").cast("int").alias("year"),
-        F.coalesce(F.col("kwh") / 1000, F.lit(0.0)).alias("mwh"),
+        F.coalesce(F.element_at("kwh_by_year", F.col("year")) / 1000, F.lit(0.0)).alias("mwh"),
     )
 
 
