@@ -23,7 +23,9 @@ def typical_day_wide(readings: DataFrame) -> DataFrame:
     """Per series and slot 0-95: mean power in kW for each season, all years pooled.
 
     kW = 4 × mean kWh of the readings of that season and slot; 0 when there is
-    none.  Missing readings are not counted as zero.
+    none.  Missing readings are not counted as zero.  Slots are gathered per
+    series into a map (at most 96 entries) and the 96 rows are generated from
+    it, so the readings are scanned once.
     """
     month = F.month("ts")
     aggs = [
@@ -31,11 +33,12 @@ def typical_day_wide(readings: DataFrame) -> DataFrame:
         for (_, _, months), col in zip(SEASONS, SEASON_COLUMNS)
     ]
     cells = readings.groupBy(*K, slot_of_day(F.col("ts")).alias("slot")).agg(*aggs)
-    series = cells.groupBy(*K).agg(F.lit(1).alias("_"))
-    spine = series.select(*K, F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))).alias("slot"))
-    return spine.join(cells, [*K, "slot"], "left").select(
-        *K, "slot", *[F.coalesce(F.col(c) * 4, F.lit(0.0)).alias(c) for c in SEASON_COLUMNS]
+    per_series = cells.groupBy(*K).agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", F.struct(*SEASON_COLUMNS)))).alias("by_slot")
     )
+    slots = per_series.select(*K, "by_slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))).alias("slot"))
+    cell = F.element_at(F.col("by_slot"), F.col("slot"))
+    return slots.select(*K, "slot", *[F.coalesce(cell[c] * 4, F.lit(0.0)).alias(c) for c in SEASON_COLUMNS])
 
 
 def typical_day(readings: DataFrame) -> DataFrame:
@@ -85,27 +88,37 @@ def heatmap_month_ticks(years: DataFrame) -> DataFrame:
     )
 
 
-def heatmap_days(readings: DataFrame, years: DataFrame) -> DataFrame:
-    """Per series and day of its heatmap year that has readings: 24 hourly means.
+def _day_cells(readings: DataFrame) -> DataFrame:
+    """Per series and day with readings: year, day of year, kWh sum and 24 hourly means.
 
     One aggregate computes all 24 hour cells of a day side by side, as the array
     ``cells`` (NULL where the hour has no reading).
     """
-    r = readings.withColumn("year", F.year("ts")).join(years, [*K, "year"])
     hour = F.hour("ts")
     cells = F.array(*[F.avg(F.when(hour == h, F.col("kwh"))) for h in range(24)]).alias("cells")
-    return r.groupBy(*K, "year", F.dayofyear("ts").alias("day_of_year")).agg(cells)
+    return readings.groupBy(*K, F.to_date("ts").alias("day")).agg(F.sum("kwh").alias("kwh"), cells).select(
+        *K, F.year("day").alias("year"), F.dayofyear("day").alias("day_of_year"), "kwh", "cells"
+    )
+
+
+def heatmap_days(readings: DataFrame, years: DataFrame) -> DataFrame:
+    """Per series and day of its heatmap year that has readings: 24 hourly means."""
+    return _day_cells(readings).join(years, [*K, "year"]).select(*K, "year", "day_of_year", "cells")
 
 
 def heatmap(readings: DataFrame, as_of: dt.date, years: DataFrame | None = None) -> DataFrame:
     """Mean quarter-hour kWh per series, day of year and hour, in the heatmap year.
 
     Days without readings are absent; hours without readings on a present day are
-    NULL.
+    NULL.  Without given ``years`` the heatmap year is chosen from the same
+    per-day aggregate that holds the cells, so the readings are scanned once.
     """
-    years = heatmap_year(readings, as_of) if years is None else years
-    days = heatmap_days(readings, years)
-    return days.select(*K, "year", "day_of_year", F.posexplode("cells").alias("hour", "kwh")).select(
+    days = _day_cells(readings)
+    if years is None:
+        by_year = days.select(*K, F.make_date("year", F.lit(1), F.lit(1)).alias("month"), "kwh")
+        years = heatmap_year_from_monthly(by_year, as_of)
+    chosen = days.join(years, [*K, "year"])
+    return chosen.select(*K, "year", "day_of_year", F.posexplode("cells").alias("hour", "kwh")).select(
         *K, "year", "day_of_year", F.col("hour").cast("int").alias("hour"), "kwh"
     )
 
