@@ -66,21 +66,33 @@ def filled_slots(readings: DataFrame, bounds: DataFrame) -> DataFrame:
 def unfilled_runs(readings: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Every maximal run of unfilled slots: (K, first_ts, idx_from, idx_to, slots).
 
-    Runs inside a grid block come from ``lead`` over the filled slots of the
-    block; runs that cross block edges come from one row per block (its first
-    and last filled slot) and ``lead`` over the blocks of a series; the run
-    after the last filled slot ends at the end of the grid.  No window
-    partition ever holds more than one block of one series.
+    One windowed pass over each grid block gives every filled slot its successor
+    in the block and marks the block's first and last filled slot.  Runs inside a
+    block follow from the successor; runs crossing block edges come from the last
+    slot of each block and the first slot of the next non-empty block (a second,
+    small window over one row per block); the run after the last filled slot ends
+    at the end of the grid.  No window partition holds more than one block of one
+    series, and both kinds of runs come from the same shuffle.
     """
     b = series_bounds(readings) if bounds is None else bounds
     f = filled_slots(readings, b).withColumn("block", F.floor(F.col("idx") / BLOCK_SLOTS))
-    nxt = F.lead("idx").over(Window.partitionBy(*K, "block").orderBy("idx"))
-    inside = f.select(*K, "first_ts", (F.col("idx") + 1).alias("idx_from"), (nxt - 1).alias("idx_to"))
-    blocks = f.groupBy(*K, "first_ts", "expected", "block").agg(
-        F.min("idx").alias("block_min"), F.max("idx").alias("block_max")
+    block = Window.partitionBy(*K, "block")
+    w = f.select(
+        *K,
+        "first_ts",
+        "expected",
+        "block",
+        "idx",
+        F.lead("idx").over(block.orderBy("idx")).alias("next_idx"),
+        F.min("idx").over(block).alias("block_min"),
+        F.max("idx").over(block).alias("block_max"),
+    )
+    inside = w.where(F.col("next_idx").isNotNull()).select(
+        *K, "first_ts", (F.col("idx") + 1).alias("idx_from"), (F.col("next_idx") - 1).alias("idx_to")
     )
+    edges = w.where(F.col("idx") == F.col("block_max"))
     next_min = F.lead("block_min").over(Window.partitionBy(*K).orderBy("block"))
-    across = blocks.select(
+    across = edges.select(
         *K,
         "first_ts",
         (F.col("block_max") + 1).alias("idx_from"),
