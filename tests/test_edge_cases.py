@@ -333,3 +333,18 @@ def test_catalog_validation_issues(spark):
         ("E", None, "unknown_location"),
         ("E", "injection", "no_file"),
     ]
+
+
+def test_merge_replaces_whole_series(spark):
+    import tempfile
+
+    from wattline.plans import ingest
+
+    files = readings(spark, [("a", "production", D(2025, 1, 1, 0, 0), 1.0)])
+    feed_rows = readings(
+        spark,
+        [("a", "production", D(2025, 1, 1, 0, 15), 9.0), ("b", "production", D(2025, 1, 1, 0, 0), 2.0)],
+    )
+    merged = ingest.merge_readings(spark, files, feed_rows, tempfile.mkdtemp(prefix="merge-"))
+    got = sorted((r.site_id, r.ts.minute, r.kwh, r.source) for r in merged.collect())
+    assert got == [("a", 0, 1.0, "file"), ("b", 0, 2.0, "feed")]
