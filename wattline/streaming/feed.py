@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql import types as T
 
 from ..functions.calendar import SLOT_MICROS, epoch_micros, micros_between, month_start
-from ..functions.spine import months_spine
+from ..functions.spine import fill_span
 from ..sources import feed as feed_src
 from . import changelog
 
@@ -174,12 +174,8 @@ def stream_feed_monthly_energy(spark: SparkSession, source_dir: str, out_dir: st
 
 def feed_monthly_table(spark: SparkSession, out_dir: str) -> DataFrame:
     sums = changelog.current(spark, f"{out_dir}/months", MONTH_SCHEMA, [*K, "month"])
-    bounds = sums.groupBy(*K).agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    return (
-        months_spine(bounds, K, "first", "last")
-        .join(sums, [*K, "month"], "left")
-        .select(*K, "month", F.coalesce(F.col("kwh") / 1000, F.lit(0.0)).alias("mwh"))
-    )
+    mwh = sums.select(*K, "month", (F.col("kwh") / 1000).alias("mwh"))
+    return fill_span(mwh, K, "month", "mwh", F.expr("INTERVAL 1 MONTH"), 0.0)
 
 
 # --- completeness --------------------------------------------------------------
