@@ -5,10 +5,10 @@ They run the operators over whole tables and add digests of what the operators r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, exact_dedup, packing, simhash
+from wattline.llm import bpe, exact_dedup, packing, page_text, perplexity, secret_scan, simhash
 from wattline.tables import read_table
 
 
@@ -37,3 +37,28 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of 2048 tokens, with a checksum of each piece's ids."""
     pieces = packing.pack(read_table(spark, data_dir, "documents"), bpe.tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    pages = page_text.extract(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether quality rules keep it."""
+    judged = perplexity.judge(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_perplexity")
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials, with counts and a digest of those found by pattern."""
+    found = secret_scan.scan(read_table(spark, data_dir, "documents"))
+    by_pattern = F.filter("spans", lambda s: s.kind != secret_scan.NOVEL)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    kinds = F.transform("spans", lambda s: s.kind)
+    counts = [F.size(F.filter(kinds, lambda k: k == kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
