@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, exact_dedup, packing, page_text, perplexity, secret_scan, simhash
+from wattline.llm import bpe, exact_dedup, packing, page_text, perplexity, secret_scan, simhash, suffix_dedup
 from wattline.tables import read_table
 
 
@@ -62,3 +62,9 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = F.transform("spans", lambda s: s.kind)
     counts = [F.size(F.filter(kinds, lambda k: k == kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in byte strings of 400 that occur elsewhere, and the digest of the rest."""
+    cut = suffix_dedup.remove(suffix_dedup.repeated_spans(read_table(spark, data_dir, "documents")))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
