@@ -21,12 +21,14 @@ same core.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -195,7 +197,7 @@ def _runs(rows: list[tuple], parts: int) -> pa.RecordBatch:
     for part, (_, shared, sizes, rest, copies, owners) in by_part.items():
         _, _, kinds, k1s, k2s, ats = zip(*(o for own in owners for o in own), strict=True)
         ints = [np.array(v, t).tobytes() for v, t in ((shared, "u2"), (sizes, "u2"), (copies, "u4"), (kinds, "u1"), (k1s, "i8"), (k2s, "i8"), (ats, "i8"))]
-        out.append((part, ints[0], ints[1], b"".join(rest), *ints[2:]))
+        out.append((part, ints[0], ints[1], zstandard.compress(b"".join(rest)), *ints[2:]))
     part, *blobs = zip(*out, strict=True)
     return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *(pa.array(x, pa.binary()) for x in blobs)], [c.split()[0] for c in _RUN.split(", ")])
 
@@ -204,7 +206,7 @@ def _read(row: tuple) -> Iterator[tuple[int, bytes, tuple]]:
     shared, sizes, rest, copies, kinds, *owners = row
     copies = np.frombuffer(copies, "u4").tolist()
     k1s, k2s, ats = (np.frombuffer(x, "i8").tolist() for x in owners)
-    string, at, own = b"", 0, 0
+    string, rest, at, own = b"", zstandard.decompress(rest), 0, 0
     for p, n, c in zip(np.frombuffer(shared, "u2").tolist(), np.frombuffer(sizes, "u2").tolist(), copies, strict=True):
         string = string[:p] + rest[at : at + n]
         yield p, string, [(k1s[i], k2s[i], ats[i], kinds[i]) for i in range(own, own + c)]
@@ -307,12 +309,17 @@ def settle(ats: list[int], kinds: list[int], reaches: list[int], least: int) ->
             else:
                 spans.append((at - (reach - 1 - DIGEST), at + least))
     spans, opened = union(spans), []
-    begins = np.array([a for a, _ in spans], "i8")
+    begins = [a for a, _ in spans]
     for at, reach in left.items():
-        for p in range(at - reach, min(at, at + right[at] - least) + 1):
-            k = int(np.searchsorted(begins, p, "right")) - 1
-            if k < 0 or p + least > spans[k][1]:
-                opened.append((at, at - p))
+        p, last = at - reach, min(at, at + right[at] - least)
+        while p <= last:
+            k = bisect_right(begins, p)
+            if k and p + least <= spans[k - 1][1]:  # settled up to where the span ends
+                p = spans[k - 1][1] - least + 1
+                continue
+            stop = min(last + 1, begins[k]) if k < len(begins) else last + 1
+            opened += [(at, at - q) for q in range(p, stop)]
+            p = stop
     return spans, opened
 
 
