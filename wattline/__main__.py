@@ -1,7 +1,7 @@
 """Command line: run a named job or query over a data folder.
 
     python -m wattline full-build  --data DIR [--out DIR] [--as-of YYYY-MM-DD]
-    python -m wattline charts-only --data DIR [--out DIR] [--as-of YYYY-MM-DD]
+    python -m wattline charts-only --data DIR [--out DIR] [--build DIR] [--as-of YYYY-MM-DD]
     python -m wattline query NAME  --data DIR [--show N]
 
 ``full-build`` stops at the first failed stage and exits with status 1;
@@ -14,10 +14,21 @@ import argparse
 import datetime as dt
 import sys
 
+from pyspark.sql import DataFrame
+
 from . import entrypoints, tables
 from .plans import build
 from .session import job_dir, local_session
-from .sources import irradiance
+from .sources import irradiance, sinks
+
+
+def _report(status: DataFrame, out: str) -> int:
+    """Stores the status table whole and prints how many rows have each status."""
+    sinks.write_table(status, f"{out}/status")
+    stored = status.sparkSession.read.schema(status.schema).parquet(f"{out}/status")
+    stored.groupBy("status").count().orderBy("status").show(truncate=False)
+    print(f"status of each row: {out}/status")
+    return 0
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -26,7 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("name", nargs="?")
     ap.add_argument("--data", required=True, help="folder holding the input tables")
     ap.add_argument("--out", help="output folder (default: under the session's shared folder)")
-    ap.add_argument("--as-of", default=entrypoints.AS_OF.isoformat(), help="reporting date")
+    ap.add_argument("--build", help="output folder of the full build whose readings charts-only uses (default: as for --out)")
+    ap.add_argument("--as-of", default=dt.date.today().isoformat(), help="reporting date, today unless given")
     ap.add_argument("--show", type=int, default=20)
     args = ap.parse_args(argv)
 
@@ -46,14 +58,12 @@ def main(argv: list[str] | None = None) -> int:
         except build.StageFailed as exc:
             print(f"build stopped: {exc}", file=sys.stderr)
             return 1
-        status.orderBy("site_id", "measure").show(1000, truncate=False)
-        return 0
+        return _report(status, out)
     out = args.out or job_dir(spark, "run_charts_only", args.data)
-    stored = entrypoints.clean_feed_readings(spark, args.data).select("site_id", "measure", "ts", "kwh")
+    stored = sinks.read_readings(spark, f"{job_dir(spark, 'run_full_build', args.data) if args.build is None else args.build}/merged")
     hourly = irradiance.hourly_irradiance(tables.irradiance_lines(spark, args.data))
     status = build.run_charts_only(spark, stored, tables.sites(spark, args.data), hourly, out, as_of)
-    status.show(100, truncate=False)
-    return 0
+    return _report(status, out)
 
 
 if __name__ == "__main__":

@@ -17,7 +17,7 @@ from .operators import audit, energy, fleet, profiles, quality, solar
 from .plans import build, ingest
 from .session import job_dir, materialize
 from .sources import catalog as catalog_src
-from .sources import exports
+from .sources import exports, sinks
 from .sources import feed as feed_src
 from .sources import irradiance as irr_src
 from .streaming import exports as stream_exports
@@ -139,7 +139,9 @@ def missing_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested completeness record per series with heatmap year and ranked gaps."""
     r = _shared_readings(spark, data_dir)
-    return quality.completeness_report(r, profiles.heatmap_year(r, AS_OF))
+    path = f"{job_dir(spark, 'completeness_report', data_dir)}/completeness_report"
+    sinks.write_json(quality.completeness_report(r, profiles.heatmap_year(r, AS_OF)), path)
+    return sinks.read_completeness_report(spark, path)
 
 
 def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,24 +473,24 @@ def run_charts_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed clean feed: current winning message per series and timestamp."""
     out = job_dir(spark, f"stream_clean_feed_readings_v{stream_feed.STATE_VERSION}", data_dir)
-    return stream_feed.stream_clean_feed_readings(spark, data_dir, out, glob="meter_readings.parquet")
+    return stream_feed.stream_clean_feed_readings(spark, tables.stream_source(data_dir, "meter_readings"), out)
 
 
 def stream_feed_monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed monthly MWh per series, kept current as messages arrive."""
     out = job_dir(spark, f"stream_feed_monthly_energy_v{stream_feed.STATE_VERSION}", data_dir)
-    return stream_feed.stream_feed_monthly_energy(spark, data_dir, out, glob="meter_readings.parquet")
+    return stream_feed.stream_feed_monthly_energy(spark, tables.stream_source(data_dir, "meter_readings"), out)
 
 
 def stream_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed completeness per series, revised as late messages arrive."""
     out = job_dir(spark, f"stream_feed_completeness_v{stream_feed.STATE_VERSION}", data_dir)
-    return stream_feed.stream_feed_completeness(spark, data_dir, out, glob="meter_readings.parquet")
+    return stream_feed.stream_feed_completeness(spark, tables.stream_source(data_dir, "meter_readings"), out)
 
 
 def stream_ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed export ingestion: current readings of each series' resolved file."""
     out = job_dir(spark, f"stream_ingest_export_files_v{stream_feed.STATE_VERSION}", data_dir)
     return stream_exports.stream_ingest_export_files(
-        spark, _sites(spark, data_dir), data_dir, out, glob="meter_export_lines.parquet"
+        spark, _sites(spark, data_dir), tables.stream_source(data_dir, "meter_export_lines"), out
     )

@@ -134,32 +134,19 @@ def heatmap_matrix(cells: DataFrame) -> DataFrame:
     return wide.select(*K, "year", "hour", *[F.col(str(d)).alias(f"d{d:03d}") for d in days])
 
 
-# Series with fewer positive cells than this take the exact member at the target
-# rank; larger ones use the quantile sketch, whose rank error (under one position
-# of definition offset plus n / accuracy) then stays far below 1 % of n.
-SKETCH_MIN_CELLS = 1000
-
-
-def heatmap_scale(cells: DataFrame, approx: bool = False, accuracy: int = 10_000) -> DataFrame:
+def heatmap_scale(cells: DataFrame, approx: bool = False) -> DataFrame:
     """Colour scale per series: 98th percentile of positive cells (1.0 if none), and empties.
 
     The exact form interpolates linearly between neighbours, as NumPy does.  The
     approximate form returns a positive cell value whose rank is within 1 % of
-    the target position 0.98 × (n − 1): small series pick that member exactly,
-    large ones use ``percentile_approx``, so memory per series stays bounded.
+    the target position 0.98 × (n − 1): the member nearest to it.  A series has at
+    most 24 × 366 cells.
     """
     pos = F.when(F.col("kwh") > 0, F.col("kwh"))
     empty = F.bool_or(F.col("kwh").isNull()).alias("has_missing")
     if not approx:
         return cells.groupBy(*K).agg(F.coalesce(F.percentile(pos, 0.98), F.lit(1.0)).alias("scale"), empty)
-    counts = cells.groupBy(*K).agg(F.count_if(F.col("kwh") > 0).alias("n"))
-    small = F.col("n") < SKETCH_MIN_CELLS
-    g = cells.join(counts, K).groupBy(*K).agg(
-        F.first("n").alias("n"),
-        F.sort_array(F.collect_list(F.when(small, pos))).alias("members"),
-        F.percentile_approx(F.when(~small, pos), 0.98, accuracy).alias("sketch"),
-        empty,
-    )
-    at_rank = F.element_at(F.col("members"), (F.round(0.98 * (F.col("n") - 1)) + 1).cast("int"))
-    scale = F.when(F.col("n") == 0, F.lit(1.0)).when(F.col("n") < SKETCH_MIN_CELLS, at_rank).otherwise(F.col("sketch"))
-    return g.select(*K, scale.alias("scale"), "has_missing")
+    members = cells.groupBy(*K).agg(F.sort_array(F.collect_list(pos)).alias("members"), empty)
+    rank = (F.round(0.98 * (F.size("members") - 1)) + 1).cast("int")
+    scale = F.when(F.size("members") == 0, F.lit(1.0)).otherwise(F.try_element_at("members", F.greatest(rank, F.lit(1))))
+    return members.select(*K, scale.alias("scale"), "has_missing")

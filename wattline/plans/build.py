@@ -92,13 +92,13 @@ def run_charts_only(
                 sinks.write_table(make(), f"{out_dir}/{name}")
                 status.append((stage, name, "ok", None))
             except Exception as exc:  # the run reports the failure and goes on
-                status.append((stage, name, "failed", str(exc).splitlines()[0][:500]))
+                status.append((stage, name, "failed", str(exc)))
     try:
         years = spark.read.parquet(f"{out_dir}/heatmap_year")
         sinks.write_json(quality.completeness_report(readings, years), f"{out_dir}/completeness_report")
         status.append(("aggregate", "completeness_report", "ok", None))
     except Exception as exc:
-        status.append(("aggregate", "completeness_report", "failed", str(exc).splitlines()[0][:500]))
+        status.append(("aggregate", "completeness_report", "failed", str(exc)))
     return spark.createDataFrame(status, "stage string, table string, status string, error string")
 
 

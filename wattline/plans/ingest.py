@@ -54,8 +54,9 @@ def merge_readings(spark: SparkSession, file_readings: DataFrame, feed_readings:
 def quarantine_bad_lines(spark: SparkSession, sites: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
     """Rejected lines of the resolved export files, written to ``quarantine_lines``."""
     raw = exports.read_load_curves(lines, exports.resolved_files(sites, lines))
-    sinks.write_table(exports.quarantine_bad_lines(raw), f"{out_dir}/quarantine_lines")
-    return spark.read.parquet(f"{out_dir}/quarantine_lines")
+    bad = exports.quarantine_bad_lines(raw)
+    sinks.write_table(bad, f"{out_dir}/quarantine_lines")
+    return spark.read.schema(bad.schema).parquet(f"{out_dir}/quarantine_lines")
 
 
 def ingest_irradiance_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -68,6 +69,6 @@ def ingest_irradiance_exports(spark: SparkSession, lines: DataFrame, out_dir: st
     hourly = irradiance.hourly_irradiance(lines)
     by_year = hourly.repartition("location_id", F.year("ts"))
     sinks.write_table(by_year, f"{out_dir}/irradiance", ("location_id",))
-    return spark.read.parquet(f"{out_dir}/irradiance").select(
+    return spark.read.schema(by_year.schema).parquet(f"{out_dir}/irradiance").select(
         "location_id", "file_name", "line_no", "ts", "irr_wm2", "kwh_m2"
     )

@@ -11,20 +11,20 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.wattline.outputDir"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wattline") -> SparkSession:
-    """A local session tuned for small data: few shuffle partitions, AQE on, no UI.
+    """A session for scripts and tests: few shuffle partitions, AQE on, no UI.
 
-    ``spark.checkpoint.dir`` is set to a fresh temporary folder only when the
-    environment does not already name one.
+    The master and ``spark.checkpoint.dir`` are those that Spark is started with;
+    only where there are none it runs locally, with a fresh temporary folder.
     """
     builder = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app)
+        SparkSession.builder.appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -36,49 +36,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wattl
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
     )
+    given = SparkConf()  # what spark-submit, the environment and Spark's defaults say
+    if not given.contains("spark.master"):
+        builder = builder.master(f"local[{cores}]")
+    if not given.contains("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wattline-ckpt-"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="wattline-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", folder)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     return spark
 
 
-def spread(df, spark: SparkSession | None = None):
-    """Redistribute a narrowly scanned input before CPU-heavy per-row work.
-
-    A small landed table is often a single Parquet row group, i.e. one scan task;
-    text parsing over it would then run on one core.  When the input has fewer
-    partitions than the cluster's default parallelism it is spread round-robin;
-    an input that is already wide (the normal case for large data) is left as is.
-    """
-    spark = spark or df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
-# Largest row count a lookup side may have to be broadcast by the library.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
-    """Broadcast ``df`` when a bounded count proves it has at most ``max_rows`` rows.
-
-    Used for per-series lookup sides (one row per catalog series), whose size
-    grows with the fleet, not with the readings.  Beyond the bound the join is
-    left to the planner (shuffle join, with AQE's runtime re-planning).
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def materialize(df):
     """Computes ``df`` once into the shared checkpoint folder and cuts its lineage.
 
@@ -97,14 +66,14 @@ def materialize(df):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Root folder for stored tables: ``wattline.output.dir``, else under ``spark.checkpoint.dir``."""
+    """Root folder for stored tables: ``spark.wattline.outputDir``, else under ``spark.checkpoint.dir``."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if root:
         return root.rstrip("/")
     ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not ckpt:
         raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir or wattline.output.dir"
+            "no shared folder configured: set spark.checkpoint.dir or spark.wattline.outputDir"
         )
     return ckpt.rstrip("/") + "/wattline"
 

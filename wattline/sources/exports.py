@@ -8,11 +8,12 @@ an aggregate or a join over those rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import DMY_PREFIX_PATTERN, drop_one_trailing_cr, field, parse_decimal, parse_dmy_hms, strip
-from ..session import broadcast_if_small, spread
 from .catalog import K, landed_files, resolve_export_files, series_catalog
 
 DATE_FIELD, TIME_FIELD, VALUE_FIELD = 3, 4, 9
@@ -30,9 +31,9 @@ def read_load_curves(lines: DataFrame, resolved: DataFrame) -> DataFrame:
     trimmed, so repeated headers and junk lines appear as rows (NULL fields when
     the line is short).
     """
-    picked = broadcast_if_small(resolved.where(F.col("found")).select(*K, "file_name"))
+    picked = resolved.where(F.col("found")).select(*K, "file_name")
     text = drop_one_trailing_cr(F.col("line"))
-    body = spread(lines.where(F.col("line_no") > 1))
+    body = lines.where(F.col("line_no") > 1)
     body = body.select("file_name", "line_no", "line", text.alias("text"))
     body = body.where(F.col("text") != "")
     text = F.col("text")
@@ -56,7 +57,7 @@ def parsed_lines(raw: DataFrame) -> DataFrame:
 
     The parsed values come out of a one-row generator: a later filter on them
     then stays above the generator instead of being pushed down (and repeated)
-    into the scan, so each line is parsed once, after the input was spread.
+    into the scan, so each line is parsed once.
     """
     st = raw.select(
         "*",
@@ -103,16 +104,18 @@ def dedupe_readings(lines: DataFrame) -> DataFrame:
     The second pass of the repeated autumn hour and blocks re-sent later in a file
     are dropped whatever their values.  ``lines`` are parsed lines, valid or not:
     validity is folded into the aggregate (a filter on its output cannot be
-    pushed back under the parse), so each line is parsed exactly once, after the
-    input has been spread.  A hash aggregate with map-side combine, spread over
-    (series, timestamp).
+    pushed back under the parse), so each line is parsed exactly once.  A hash
+    aggregate with map-side combine, spread over (series, timestamp).
     """
+    return first_lines(lines, (*K, "ts")).drop("line_no")
+
+
+def first_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys``, ``kwh`` and ``line_no`` of the first valid line of each key."""
     ok = _valid()
-    g = lines.groupBy(*K, "ts").agg(
-        F.min_by(F.when(ok, F.col("kwh")), F.when(ok, F.col("line_no"))).alias("kwh"),
-        F.count_if(ok).alias("valid"),
-    )
-    return g.where(F.col("valid") > 0).select(*K, "ts", "kwh")
+    line_no = F.when(ok, F.col("line_no"))
+    g = lines.groupBy(*keys).agg(F.min_by(F.when(ok, F.col("kwh")), line_no).alias("kwh"), F.min(line_no).alias("line_no"))
+    return g.where(F.col("line_no").isNotNull())
 
 
 def ingest_summary(deduped: DataFrame) -> DataFrame:

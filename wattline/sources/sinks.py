@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -29,16 +29,20 @@ def write_readings(df: DataFrame, path: str) -> None:
     """
     out = df.withColumn("year", F.year("ts"))
     out = out.repartition("measure", "year", "site_id").sortWithinPartitions("measure", "year", "site_id", "ts")
-    out.write.mode("overwrite").partitionBy("measure", "year").parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("measure", "year").parquet(path)
+
+
+# Columns that stored readings may have; the schema is given, so that an empty table can be read too.
+READINGS_SCHEMA = "site_id string, measure string, ts timestamp_ntz, kwh double, reading_id bigint, source string, year int"
 
 
 def read_readings(spark: SparkSession, path: str, columns: Sequence[str] = ("site_id", "measure", "ts", "kwh")) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(READINGS_SCHEMA).parquet(path).select(*columns)
 
 
 def write_json(df: DataFrame, path: str) -> None:
     """One JSON record per row (e.g. the nested completeness report)."""
-    df.write.mode("overwrite").json(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").json(path)
 
 
 # Schema of the stored completeness report (one JSON record per series).

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -39,7 +39,7 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All logged rows with their ``batch_id``; empty (with ``schema``) before the first batch."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("int"))
-    return spark.read.parquet(path)
+    return spark.read.schema(StructType([*schema, StructField("batch_id", IntegerType())])).parquet(path)
 
 
 def _latest_snapshot(spark: SparkSession, path: str):

@@ -47,6 +47,7 @@ READINGS_SCHEMA = T.StructType(
         T.StructField("ts", T.TimestampNTZType()),
         T.StructField("kwh", T.DoubleType()),
         T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
     ]
 )
 
@@ -61,13 +62,12 @@ def _ingest_batch(spark: SparkSession, catalog: DataFrame, out_dir: str, batch:
         .groupBy(*K)
         .agg(F.min("file_name").alias("prior"))
     )
-    winners = best.join(prior, K, "left").where(F.col("prior").isNull() | (F.col("file_name") < F.col("prior")))
+    winners = best.join(prior, K, "left").where(F.col("prior").isNull() | (F.col("file_name") <= F.col("prior")))
     winners = winners.select(*K, "file_name")
     changelog.write_batch(winners, batch_id, f"{out_dir}/resolution")
-    resolved = spark.read.parquet(f"{out_dir}/resolution/batch_id={batch_id}").withColumn("found", F.lit(True))
+    resolved = spark.read.schema(RESOLUTION_SCHEMA).parquet(f"{out_dir}/resolution/batch_id={batch_id}").withColumn("found", F.lit(True))
     parsed = exports.parsed_lines(exports.read_load_curves(batch, resolved))
-    files = parsed.select(*K, "file_name").distinct()
-    readings = exports.dedupe_readings(parsed).join(files, K)
+    readings = exports.first_lines(parsed, (*K, "file_name", "ts"))
     out = readings.withColumn("year", F.year("ts"))
     changelog.write_batch(out, batch_id, f"{out_dir}/readings", ("measure", "year"))
 
@@ -97,4 +97,5 @@ def current_export_readings(spark: SparkSession, out_dir: str) -> DataFrame:
     res = changelog.read_log(spark, f"{out_dir}/resolution", RESOLUTION_SCHEMA)
     best = res.groupBy(*K).agg(F.min("file_name").alias("file_name"))
     log = changelog.read_log(spark, f"{out_dir}/readings", READINGS_SCHEMA)
-    return log.join(best, [*K, "file_name"]).select(*K, "ts", "kwh")
+    # The lines of one file may have come in several batches.
+    return log.join(best, [*K, "file_name"]).groupBy(*K, "ts").agg(F.min_by("kwh", "line_no").alias("kwh"))

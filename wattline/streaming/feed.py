@@ -27,7 +27,7 @@ K = ["site_id", "measure"]
 # Version of the streaming state layout.  Checkpoint folders carry it, so a
 # change of the stateful logic starts from a fresh checkpoint instead of an
 # incompatible one.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 FEED_SCHEMA = T.StructType(
     [
