@@ -16,7 +16,8 @@ right), and what comes before it, read backwards, among anchors followed by the
 ``least`` bytes, or by the same core (how far they reach to the left).  That settles every
 match longer than ``least + WINDOW``.  Where a shorter one may remain, the strings of
 ``least`` bytes themselves are sorted, taken at the same distance from every anchor with the
-same core.
+same core: first those at both ends of where the match may begin, which together cover all
+between them, and the others only where one of the two occurs once.
 """
 
 from __future__ import annotations
@@ -262,7 +263,7 @@ def _strings(least: int, kind: int):
 
 def matches(marked: DataFrame, kind: int, least: int) -> DataFrame:
     """For each of the positions ``marks`` in ``_text``, the longest prefix that its strings share with those of another position."""
-    parts = 4 * int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     strings = _strings(least, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,8 +296,8 @@ def union(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def settle(ats: list[int], kinds: list[int], reaches: list[int], least: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Spans of a text that certainly repeat, and where a string of ``least`` bytes may: an anchor, and the start's distance before it."""
+def settle(ats: list[int], kinds: list[int], reaches: list[int], least: int) -> tuple[list[tuple[int, int]], list[tuple[int, int, int]]]:
+    """Spans of a text that certainly repeat, and where a string of ``least`` bytes may: an anchor, and the start's largest and least distance before it."""
     spans, right, left = [], {}, {}
     for at, kind, reach in zip(ats, kinds, reaches, strict=True):
         if kind == RIGHT:
@@ -318,23 +319,23 @@ def settle(ats: list[int], kinds: list[int], reaches: list[int], least: int) ->
                 p = spans[k - 1][1] - least + 1
                 continue
             stop = min(last + 1, begins[k]) if k < len(begins) else last + 1
-            opened += [(at, at - q) for q in range(p, stop)]
+            opened.append((at, at - p, at - stop + 1))
             p = stop
     return spans, opened
 
 
-_SPANS, _OPENED = "array<struct<start:bigint,end:bigint>>", "array<struct<at:bigint,before:bigint>>"
+_SPANS, _OPENED = "array<struct<start:bigint,end:bigint>>", "array<struct<at:bigint,far:bigint,near:bigint>>"
 
 
 def _settled(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(rows: list[list[tuple[int, int]]], a: str, b: str) -> pa.Array:
-            kind = pa.list_(pa.struct([(a, pa.int64()), (b, pa.int64())]))
-            return pa.array([[{a: x, b: y} for x, y in row] for row in rows], kind)
+        def nested(rows: list[list[tuple]], *names: str) -> pa.Array:
+            kind = pa.list_(pa.struct([(n, pa.int64()) for n in names]))
+            return pa.array([[dict(zip(names, x, strict=True)) for x in row] for row in rows], kind)
 
         for b in batches:
             done = [settle(*row, least) for row in zip(*(b.column(k).to_pylist() for k in range(2, 5)), strict=True)]
-            spans, opened = pairs([s for s, _ in done], "start", "end"), pairs([o for _, o in done], "at", "before")
+            spans, opened = nested([s for s, _ in done], "start", "end"), nested([o for _, o in done], "at", "far", "near")
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), spans, opened], [*KEY, "spans", "opened"])
 
     return run
@@ -369,11 +370,24 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     found = matches(_having(long_enough, marks), RIGHT, least)
     listed = [F.collect_list(c).alias(c) for c in ("at", "kind", "reach")]
     settled = materialize(found.groupBy(*KEY).agg(*listed).mapInArrow(_settled(least), f"k1 long, k2 long, spans {_SPANS}, opened {_OPENED}"))
-    asked = settled.select(*KEY, F.inline("opened")).join(again, [*KEY, "at"]).select("core", "before").distinct()
-    starts = again.join(asked, "core").select(*KEY, (F.col("at") - F.col("before")).alias("start")).where("start >= 0")
-    opened = materialize(starts.groupBy(*KEY).agg(F.collect_set("start").alias("marks")))
-    short = matches(_having(long_enough, opened), WHOLE, least).where(F.col("reach") >= least)
-    shorter = short.groupBy(*KEY).agg(F.collect_set(F.struct(F.col("at").alias("start"), (F.col("at") + least).alias("end"))).alias("more"))
+    ranges = materialize(settled.select(*KEY, F.inline("opened")))
+
+    def whole(asked: DataFrame) -> DataFrame:
+        """Starts of repeated strings of ``least`` bytes among those ``before`` the anchors asked for and their equals."""
+        distances = asked.join(again, [*KEY, "at"]).select("core", "before").distinct()
+        starts = again.join(distances, "core").select(*KEY, (F.col("at") - F.col("before")).alias("start")).where("start >= 0")
+        marked = materialize(starts.groupBy(*KEY).agg(F.collect_set("start").alias("marks")))
+        found = matches(_having(long_enough, marked), WHOLE, least).where(F.col("reach") >= least)
+        return materialize(found.select(*KEY, F.col("at").alias("start")).distinct())
+
+    ends = whole(ranges.select(*KEY, "at", F.explode(F.array("far", "near")).alias("before")))
+    inner = ranges.where("far - near > 1")
+    for end in ("far", "near"):
+        inner = inner.withColumn("start", F.col("at") - F.col(end)).join(ends.withColumn(f"has_{end}", F.lit(True)), [*KEY, "start"], "left").drop("start")
+    unsure = inner.where("has_far IS NULL OR has_near IS NULL")
+    others = whole(unsure.select(*KEY, "at", F.explode(F.sequence(F.col("near") + 1, F.col("far") - 1)).alias("before")))
+    short = ends.unionByName(others)
+    shorter = short.groupBy(*KEY).agg(F.collect_set(F.struct("start", (F.col("start") + least).alias("end"))).alias("more"))
     both = settled.select(*KEY, "spans").join(shorter, KEY, "left")
     joined = F.concat("spans", F.coalesce("more", F.array().cast(_SPANS)))
     known = materialize(both.select(*KEY, joined.alias("spans")).where(F.size("spans") > 0))
