@@ -26,8 +26,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Pieces, and words, that one worker remembers at least.
-MEMO_SIZE = 300_000
+# Pieces and words that one worker remembers at least.
+MEMO_SIZE = 250_000
 GONE = -1
 
 # White space as Unicode defines it; str.split() also takes \x1c-\x1f.
@@ -118,8 +118,8 @@ class Memo(dict):
 class WordEncoder(Memo):
     """Encoder of a lower-casing vocabulary with word ends, from its tokenizer file.
 
-    As a dictionary it maps each piece between white space to its ids, as
-    little-endian unsigned 32-bit integers.
+    As a dictionary it maps each piece between white space, and each word in one,
+    to its ids, as little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, source: str):
@@ -136,16 +136,15 @@ class WordEncoder(Memo):
         self.marks = re.compile("|".join(map(re.escape, self.special)))
         letters, numbers = _classes()
         self.words = re.compile(f"{_CONTRACTIONS}|[{letters}]+|[{numbers}]|[^{SPACE}{letters}{numbers}]+")
-        self.known = Memo(MEMO_SIZE)
 
     def _word(self, word: str) -> bytes:
-        ids = self.known.get(word) or self.known.find(word)
+        ids = self.get(word) or self.find(word)
         if ids is None:
             *head, last = word.encode()
             symbols = [*map(self.inner.__getitem__, head), self.final[last]]
             ids = np.array(merge(symbols, self.ranks, self.made), "<u4").tobytes()
             if len(word) <= 64:
-                self.known.keep(word, ids)
+                self.keep(word, ids)
         return ids
 
     def __missing__(self, piece: str) -> bytes:
