@@ -114,6 +114,10 @@ class Memo(dict):
             self.clear()
         self[key] = value
 
+    def forget(self) -> None:
+        self.clear()
+        self.older = {}
+
 
 class WordEncoder(Memo):
     """Encoder of a lower-casing vocabulary with word ends, from its tokenizer file.
@@ -194,7 +198,7 @@ def encode(docs: DataFrame, source: str, text: str = "text", ids: str = "token_i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(shared.value)
         for b in batches:
-            done = pa.array([enc.encode(t or "") for t in b.column(text).to_pylist()], pa.binary())
+            done = pa.array([enc.encode(t.as_py() or "") for t in b.column(text)], pa.binary())
             yield pa.RecordBatch.from_arrays([*b.columns, done], [*b.schema.names, ids])
 
     return kept.mapInArrow(run, docs.drop(ids).schema.add(ids, "binary"))
@@ -207,8 +211,9 @@ def decode(encoded: DataFrame, source: str, ids: str = "token_ids", text: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(shared.value)
+        enc.forget()  # a worker that encoded before needs no memo to decode
         for b in batches:
-            done = pa.array([enc.decode(x or b"") for x in b.column(ids).to_pylist()], pa.string())
+            done = pa.array((enc.decode(x.as_py() or b"") for x in b.column(ids)), pa.string())
             yield pa.RecordBatch.from_arrays([*b.columns, done], [*b.schema.names, text])
 
     return kept.mapInArrow(run, encoded.drop(text).schema.add(text, "string"))
