@@ -26,6 +26,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wattline.llm.worker_memory import keep
+
+# Rows that are encoded or decoded before they are handed on.
+ROWS_AT_ONCE = 256
 # Pieces and words that one worker remembers at least.
 MEMO_SIZE = 250_000
 GONE = -1
@@ -180,28 +184,39 @@ class WordEncoder(Memo):
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(2)
 def encoder(source: str) -> WordEncoder:
-    """One encoder for each tokenizer file and worker."""
-    return WordEncoder(source)
+    """The worker's encoder for a tokenizer file."""
+    return keep(source, lambda: WordEncoder(source))
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        for start in range(0, b.num_rows, ROWS_AT_ONCE):
+            yield b.slice(start, ROWS_AT_ONCE)
 
 
-def encode(docs: DataFrame, source: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, source: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """Adds the token ids of each whole text, as binary of little-endian unsigned 32-bit integers.
 
     ``source`` is the content of a tokenizer file (:func:`tokenizer_file`).  A null text has no ids
     (empty binary); a column named ``ids`` is replaced; all other columns and repeated rows stay.
+    With ``decoded``, a column of that name gets the text that the ids spell, as from :func:`decode`,
+    without a second pass.
     """
-    kept = docs.drop(ids)
+    kept = docs.drop(ids, *([decoded] if decoded else []))
     shared = docs.sparkSession.sparkContext.broadcast(source)  # one vocabulary file of a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(shared.value)
-        for b in batches:
-            done = pa.array([enc.encode(t.as_py() or "") for t in b.column(text)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*b.columns, done], [*b.schema.names, ids])
+        for b in _slices(batches):
+            done = [enc.encode(t.as_py() or "") for t in b.column(text)]
+            added = {ids: pa.array(done, pa.binary())}
+            if decoded:
+                added[decoded] = pa.array(map(enc.decode, done), pa.string())
+            yield pa.RecordBatch.from_arrays([*b.columns, *added.values()], [*b.schema.names, *added])
 
-    return kept.mapInArrow(run, docs.drop(ids).schema.add(ids, "binary"))
+    schema = docs.select(kept.columns).schema.add(ids, "binary")
+    return kept.mapInArrow(run, schema.add(decoded, "string") if decoded else schema)
 
 
 def decode(encoded: DataFrame, source: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -212,7 +227,7 @@ def decode(encoded: DataFrame, source: str, ids: str = "token_ids", text: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(shared.value)
         enc.forget()  # a worker that encoded before needs no memo to decode
-        for b in batches:
+        for b in _slices(batches):
             done = pa.array((enc.decode(x.as_py() or b"") for x in b.column(ids)), pa.string())
             yield pa.RecordBatch.from_arrays([*b.columns, done], [*b.schema.names, text])
 

@@ -26,9 +26,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the number and digest of its token ids, and the digest of their decoded text."""
-    source = bpe.tokenizer_file()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = bpe.decode(bpe.encode(docs, source).select("doc_id", "token_ids"), source)
+    coded = bpe.encode(docs, bpe.tokenizer_file(), decoded="decoded")
     n = F.octet_length("token_ids") / 4
     return coded.select("doc_id", n.cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
