@@ -18,6 +18,8 @@ match longer than ``least + WINDOW``.  Where a shorter one may remain, the strin
 ``least`` bytes themselves are sorted, taken at the same distance from every anchor with the
 same core: first those at both ends of where the match may begin, which together cover all
 between them, and the others only where one of the two occurs once.
+
+Of equal texts, which repeat as a whole, one alone is sorted, for the sake of other texts.
 """
 
 from __future__ import annotations
@@ -80,7 +82,11 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[int, int, np.ndarray]]:
 
 
 def _cores(least: int):
-    """Anchors of all texts, with a hash of the core: the bytes after one that every match of ``least`` bytes from there shares."""
+    """Anchors of all texts, with a hash of the core: the bytes after one that every match of ``least`` bytes from there shares.
+
+    ``known`` is not 0 where the core occurs again in the same batch: -1 for the first anchor with it, which
+    meets those of other batches, and a positive number for the others, by which they can be spread.
+    """
     core = least - WINDOW + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,13 +101,18 @@ def _cores(least: int):
                 ats += at
                 cores += [digest(t[a : a + core]) for a in at]
             keys = [b.column(k).take(pa.array(owner, pa.int64())) for k in range(2)]
-            yield pa.RecordBatch.from_arrays([*keys, pa.array(ats, pa.int64()), pa.array(np.array(cores, "u8").view("i8"))], [*KEY, "at", "core"])
+            core_of = np.array(cores, "u8").view("i8")
+            _, first, number, times = np.unique(core_of, return_index=True, return_inverse=True, return_counts=True)
+            known = np.arange(1, len(core_of) + 1, dtype="i4")
+            known[first] = -1
+            known[times[number] == 1] = 0
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(ats, pa.int64()), pa.array(core_of), pa.array(known)], [*KEY, "at", "core", "known"])
 
     return run
 
 
 def _twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by their core, those that share it with another anchor."""
+    """Of rows sorted by their core, those that share it with another anchor, here or as ``known`` says."""
     held: pa.RecordBatch | None = None
 
     first_known = False
@@ -119,7 +130,8 @@ def _twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shared(b: pa.RecordBatch, first: bool, last: bool) -> pa.RecordBatch:
     c = b.column(3).to_numpy(zero_copy_only=False)
     equal = c[1:] == c[:-1]
-    return b.filter(pa.array(np.concatenate(([first], equal)) | np.concatenate((equal, [last]))))
+    known = b.column(4).to_numpy(zero_copy_only=False) != 0
+    return b.filter(pa.array(np.concatenate(([first], equal)) | np.concatenate((equal, [last])) | known)).select([*KEY, "at", "core"])
 
 
 def common(a: bytes, b: bytes, known: int) -> int:
@@ -347,6 +359,13 @@ def _having(rows: DataFrame, table: DataFrame) -> DataFrame:
     return may_hold(rows, k1, bit_table(table, k1), "_may").where("_may").drop("_may").join(table, KEY)
 
 
+def _equal_texts(texts: DataFrame) -> DataFrame:
+    """Of rows with ``t1`` and ``t2``, hashes of their text, those whose text occurs again; ``first`` marks one of each group."""
+    same = ["t1", "t2"]
+    groups = texts.groupBy(*same).agg(F.min(F.struct(*KEY)).alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    return texts.join(groups, same).select(*KEY, "size", (F.struct(*KEY) == F.col("_first")).alias("first")).distinct()
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text", least: int = LEAST_BYTES) -> DataFrame:
     """Adds ``spans``, the byte ranges of each text covered by strings of ``least`` bytes that occur elsewhere too.
 
@@ -358,13 +377,20 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     body = F.coalesce(F.col(text), F.lit(""))
     own = F.col(id_col)
 
+    def hashed(seed: str) -> Column:
+        return F.xxhash64(F.lit(seed), body)
+
     def keyed(seed: str) -> Column:
-        return F.xxhash64(F.lit(seed), body, own)
+        return F.xxhash64(hashed(seed), own)
 
     rows = docs.select(keyed("a").alias("k1"), keyed("b").alias("k2"), body.alias("_text"), own.alias("_id"))
     long_enough = rows.select(*KEY, "_text").where(F.octet_length("_text") >= least)
-    cores = long_enough.mapInArrow(_cores(least), "k1 long, k2 long, at long, core long")
-    again = materialize(cores.repartition("core").sortWithinPartitions("core").mapInArrow(_twice, "k1 long, k2 long, at long, core long"))
+    size = F.octet_length(body).cast("long")
+    equal = materialize(_equal_texts(docs.where(size >= least).select(keyed("a").alias("k1"), keyed("b").alias("k2"), hashed("a").alias("t1"), hashed("b").alias("t2"), size.alias("size"))))
+    cores = long_enough.mapInArrow(_cores(least), "k1 long, k2 long, at long, core long, known int")
+    dealt = cores.repartition(F.col("core"), F.greatest("known", F.lit(0))).sortWithinPartitions("core")
+    again = dealt.mapInArrow(_twice, "k1 long, k2 long, at long, core long")
+    again = materialize(again.join(equal.where("NOT first"), KEY, "left_anti"))
     marks = again.groupBy(*KEY).agg(F.collect_set("at").alias("marks"))
 
     found = matches(_having(long_enough, marks), RIGHT, least)
@@ -390,7 +416,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     shorter = short.groupBy(*KEY).agg(F.collect_set(F.struct("start", (F.col("start") + least).alias("end"))).alias("more"))
     both = settled.select(*KEY, "spans").join(shorter, KEY, "left")
     joined = F.concat("spans", F.coalesce("more", F.array().cast(_SPANS)))
-    known = materialize(both.select(*KEY, joined.alias("spans")).where(F.size("spans") > 0))
+    parts = both.select(*KEY, joined.alias("spans")).where(F.size("spans") > 0).join(equal, KEY, "left_anti")
+    wholes = equal.select(*KEY, F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))).cast(_SPANS).alias("spans"))
+    known = materialize(parts.unionByName(wholes))
 
     k1 = F.col("k1")
     flagged = may_hold(rows, k1, bit_table(known, k1), "_may")
