@@ -1,10 +1,12 @@
 """Command line: run a named job or query over a data folder.
 
+    python -m wattline land        --data DIR [--exports DIR] [--irradiance DIR]
     python -m wattline full-build  --data DIR [--out DIR] [--as-of YYYY-MM-DD]
     python -m wattline charts-only --data DIR [--out DIR] [--build DIR] [--as-of YYYY-MM-DD]
     python -m wattline query NAME  --data DIR [--show N]
 
-``full-build`` stops at the first failed stage and exits with status 1;
+``land`` stores folders of meter and irradiance files as the line tables of a new data
+folder, and refuses to replace a table.  ``full-build`` stops at the first failed stage and exits with status 1;
 ``charts-only`` carries on past failed tables and reports them.
 """
 
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from . import entrypoints, tables
 from .plans import build
 from .session import job_dir, local_session
-from .sources import irradiance, sinks
+from .sources import irradiance, landing, sinks
 
 
 def _report(status: DataFrame, out: str) -> int:
@@ -33,9 +35,11 @@ def _report(status: DataFrame, out: str) -> int:
 
 def main(argv: list[str] | None = None) -> int:
     ap = argparse.ArgumentParser(prog="wattline")
-    ap.add_argument("command", choices=["full-build", "charts-only", "query"])
+    ap.add_argument("command", choices=["land", "full-build", "charts-only", "query"])
     ap.add_argument("name", nargs="?")
     ap.add_argument("--data", required=True, help="folder holding the input tables")
+    ap.add_argument("--exports", help="folder of meter export files to land")
+    ap.add_argument("--irradiance", help="folder of irradiance files to land, in one folder for each location")
     ap.add_argument("--out", help="output folder (default: under the session's shared folder)")
     ap.add_argument("--build", help="output folder of the full build whose readings charts-only uses (default: as for --out)")
     ap.add_argument("--as-of", default=dt.date.today().isoformat(), help="reporting date, today unless given")
@@ -44,6 +48,12 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = local_session()
     as_of = dt.date.fromisoformat(args.as_of)
+    if args.command == "land":
+        if args.exports:
+            landing.export_file_lines(spark, args.exports).write.parquet(tables.table_path(args.data, "meter_export_lines"))
+        if args.irradiance:
+            landing.irradiance_file_lines(spark, args.irradiance).write.parquet(tables.table_path(args.data, "irradiance_lines"))
+        return 0
     if args.command == "query":
         df = getattr(entrypoints, args.name)(spark, args.data)
         df.show(args.show, truncate=False)
