@@ -31,7 +31,12 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_NAMES = re.compile(r"(?:secret|token|passw(?:or)?d|pwd|passphrase|credential|bearer|authorization|auth|api.?key|access.?key|private.?key|signature)s?\b", re.IGNORECASE | re.ASCII)
+# Names may go on, as in SECRET_KEY and passwordProd; "secretary" and "author" are other words.
+_NAMES = re.compile(
+    r"(?:(?:secret(?!ar[iy])|token|passw(?:or)?d|pwd|passphrase|credential|bearer|authorization|signature"
+    r"|(?:api|access|private|encryption|secret|signing|auth).?key)\w{0,32}|auth(?:_\w{0,32}|(?-i:[A-Z])\w{0,32})?)\b",
+    re.IGNORECASE | re.ASCII,
+)
 _NAME_WORDS = ("secret", "token", "passw", "pwd", "passphrase", "credential", "bearer", "auth", "key", "signature")
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
@@ -54,8 +59,14 @@ def _compressor() -> zstandard.ZstdCompressor:
 
 
 def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes that a string adds to the text around it, for each byte of its own."""
-    before, after = text[max(0, start - CONTEXT_CHARS) : start].encode(), text[end : end + CONTEXT_CHARS].encode()
+    """Compressed bytes that a string adds to the text around it, for each byte of its own.
+
+    Other copies of the string are blanked first, as they would make it look known.
+    """
+    copy = text[start:end].strip("=")
+    reach, blank = CONTEXT_CHARS + len(copy), "\n" * len(copy)  # a copy that the context would cut is found whole
+    before = text[max(0, start - reach) : start].replace(copy, blank)[-CONTEXT_CHARS:].encode()
+    after = text[end : end + reach].replace(copy, blank)[:CONTEXT_CHARS].encode()
     own, size = text[start:end].encode(), _compressor().compress
     return (len(size(before + after + b"\n" + own)) - len(size(before + after + b"\n"))) / len(own)
 
