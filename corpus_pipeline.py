@@ -12,24 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm import bpe, exact_dedup, packing, perplexity, secret_scan, simhash
-from wattline.llm.membership import without
+from wattline.llm.membership import with_row_key, without
 from wattline.session import shared_root
 from wattline.tables import read_table
 
 
+# Ids can be missing or repeated, so documents are judged and removed by a key of their row.
+ROW = "_row_key"
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return without(docs, perplexity.judge(docs).where(~F.col("kept")), "doc_id")
+    rows = with_row_key(docs, ROW)
+    return without(rows, perplexity.judge(rows, ROW).where(~F.col("kept")), ROW).drop(ROW)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the largest id of each group of equal texts."""
-    return without(docs, exact_dedup.equal_texts(docs).where(~F.col("kept")), "doc_id")
+    """One document of each group of equal texts, of those with the largest id."""
+    rows = with_row_key(docs, ROW, F.col("doc_id"))
+    return without(rows, exact_dedup.equal_texts(rows, ROW).where(~F.col("kept")), ROW).drop(ROW)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    return without(docs, simhash.near_copies(docs).where("doc_id <> component_id"), "doc_id")
+    """One document of each group of near copies, of those with the smallest id; one without an id only if none has any."""
+    rows = with_row_key(docs, ROW, F.col("doc_id").isNull(), F.col("doc_id"))
+    return without(rows, simhash.near_copies(rows, ROW).where(~F.col(ROW).eqNullSafe(F.col("component_id"))), ROW).drop(ROW)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,9 +7,12 @@ whose bit is set may be, and is looked up exactly.  More keys only mean more loo
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.session import materialize
+
 # Rows of 64 bits each: 16 million bits, a few MB.
 SLOTS = 1 << 18
 
@@ -35,6 +38,20 @@ def may_hold(rows: DataFrame, key: Column, table: DataFrame, flag: str) -> DataF
     return found.withColumn(flag, hit).drop("_at", "_bits")
 
 
+def with_row_key(rows: DataFrame, key: str, *order: Column) -> DataFrame:
+    """Adds ``key``, a struct that no two rows share and that sorts by ``order`` first.
+
+    Rows read from Parquet are named by their file and their place in it, which costs nothing and is
+    the same in every scan.  Other rows are numbered and stored.
+    """
+    try:
+        named = rows.select("*", F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    except AnalysisException:
+        named = materialize(rows.select("*", F.lit(0).cast("long").alias("_file"), F.monotonically_increasing_id().alias("_at")))
+    parts = [c.alias(f"order{i}") for i, c in enumerate(order)]
+    return named.withColumn(key, F.struct(*parts, F.col("_file").alias("file"), F.col("_at").alias("at"))).drop("_file", "_at")
+
+
 def without(rows: DataFrame, gone: DataFrame, key: str) -> DataFrame:
     """``rows`` less those whose ``key`` is in ``gone``; only rows that may go are shuffled."""
     hashed = F.xxhash64(F.col(key))
