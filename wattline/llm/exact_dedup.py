@@ -9,6 +9,7 @@ so texts themselves are never shuffled.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ def _repeated(rows: DataFrame, key: Column) -> DataFrame:
     return bit_table(counted, F.col("_key"))
 
 
-def equal_texts(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per input row: ``id_col``, ``keep_id``, ``group_size`` and ``kept``.
+def equal_texts(docs: DataFrame, id_col: str = "doc_id", text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+    """One row per input row: ``id_col``, ``keep_id``, ``group_size``, ``kept`` and the columns ``carry``.
 
     Texts are equal when identical after lower-casing A-Z.  Of each group the largest id stays;
     ``group_size`` counts the group's rows.  A null text equals an empty one.  Repeated rows count
@@ -40,7 +41,7 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     only where a group has no other.  An empty table gives no rows.
     """
     body = F.coalesce(F.col("_text"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"))
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"), *carry)
     length = F.xxhash64(F.octet_length(body))
     head = F.xxhash64(F.octet_length(body), plain(F.substring(body, 1, HEAD_CHARS)))
 
@@ -49,9 +50,9 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     tested = may_hold(rows, head, same_head, "_same_head")
     # A text that is certainly alone gets a key of its own, so that such rows are dealt out evenly.
     key = F.when(F.col("_same_head"), F.sha2(plain(body), 256)).otherwise(F.uuid())
-    keyed = materialize(tested.select("_id", key.alias("_key")))
+    keyed = materialize(tested.select("_id", key.alias("_key"), *carry))
 
     groups = keyed.groupBy("_key").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
     found = keyed.join(groups, "_key", "left")
     keep = F.when(F.col("group_size").isNull(), F.col("_id")).otherwise(F.col("keep_id"))
-    return found.select(F.col("_id").alias(id_col), keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), F.col("_id").eqNullSafe(keep).alias("kept"))
+    return found.select(F.col("_id").alias(id_col), keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), F.col("_id").eqNullSafe(keep).alias("kept"), *carry)

@@ -15,8 +15,8 @@ from wattline.tables import read_table
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which one stays of those with the same text, and the text's SHA-256."""
     docs = read_table(spark, data_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(exact_dedup.plain(F.col("text")), 256).alias("text_sha256"))
-    return exact_dedup.equal_texts(docs).join(digests, "doc_id")
+    digest = F.sha2(exact_dedup.plain(F.col("text")), 256)
+    return exact_dedup.equal_texts(docs.select("doc_id", "text", digest.alias("text_sha256")), carry=["text_sha256"])
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
