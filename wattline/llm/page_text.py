@@ -5,12 +5,17 @@ A page is cut into blocks at its block-level tags.  Regions that never hold main
 role, class or id.  The first pass decides the other blocks by length, share of stop words
 and share of linked text; short blocks stay open.  In the second pass an open block takes
 the label of the nearest decided blocks around it.
+
+Stop words are known for four languages.  Where a page has hardly any of them it is in another
+language, and length and links alone decide.  A class or id never makes a side region of one that
+holds most of the page's text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,6 +24,8 @@ from pyspark.sql import functions as F
 
 LONG_CHARS, SHORT_CHARS = 200, 70
 STOP_SHARE, LINK_SHARE = 0.3, 0.33
+# Share of stop words in a page's unlinked text under which its language is taken for another one.
+KNOWN_SHARE = 0.1
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -39,10 +46,11 @@ BLOCK_TAGS = frozenset(
 LOOSE_TAGS = frozenset("br hr p li dt dd td th tr option tbody thead tfoot html body".split())
 SIDE_TAGS = frozenset("nav footer aside form menu dialog fieldset head title button select".split())
 MAIN_TAGS = frozenset("article main".split())
+# Whole names, or compound ones that end so, such as site-footer; has-sidebar only tells of another region.
 SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|subscribe|newsletter|"
+    r"(?<!\S)(?!(?:has|no|with|without|is|hide|show)[_-])(?:[^\s_-]+[_-]+)*(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|subscribe|newsletter|"
     r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|widget|footer|masthead|(?:site|page|top)-?header|header|"
-    r"comments?|commentlist|disqus|replies|respond|related|share|sharing|social|login|search|copyright)(?:$|[\s_-]|\d)",
+    r"comments?|commentlist|disqus|replies|respond|related|share|sharing|social|login|search|copyright)(?:[_-]?\d+)?(?!\S)",
     re.IGNORECASE,
 )
 _TOKEN = re.compile(
@@ -57,17 +65,18 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 
 
 class Block:
-    __slots__ = ("linked", "main", "parts", "side")
+    __slots__ = ("linked", "main", "named", "parts", "side")
 
-    def __init__(self, side: bool, main: bool):
+    def __init__(self, side: bool, main: bool, named: tuple[int, ...] = ()):
         self.parts: list[str] = []
-        self.linked, self.side, self.main = 0, side, main
+        self.linked, self.side, self.main, self.named = 0, side, main, named
 
 
 def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     """Text of each block, its linked characters, and whether it lies in a side or a main region."""
     found, now, regions, link = [], Block(False, False), [], False
-    side = main = 0
+    side = main = count = 0
+    named: tuple[int, ...] = ()  # regions around that are side regions by their name only
     for m in _TOKEN.finditer(page):
         if m[5]:
             now.parts.append(m[5])
@@ -84,31 +93,47 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
             continue
         if not closing and tag not in LOOSE_TAGS and not m[4].endswith("/"):
             names = " ".join(x or y or z for x, y, z in _NAMES.findall(m[4]))
-            is_main = tag in MAIN_TAGS and not SIDE_NAMES.search(names)
             # The heading of an article may stand in a header of its own.
-            is_side = not is_main and (tag in SIDE_TAGS or (tag == "header" and not main) or bool(names and SIDE_NAMES.search(names) and not (tag == "header" and main)))
-            regions.append((tag, is_side, is_main))
-            side, main = side + is_side, main + is_main
+            is_side = tag in SIDE_TAGS or (tag == "header" and not main)
+            is_named = not is_side and tag != "header" and bool(names and SIDE_NAMES.search(names))
+            is_main = tag in MAIN_TAGS
+            regions.append((tag, is_side, is_main, named))
+            side, main, count = side + is_side, main + is_main, count + is_named
+            named = (*named, count) if is_named else named
         elif closing and any(r[0] == tag for r in regions):
             while True:
-                name, was_side, was_main = regions.pop()
+                name, was_side, was_main, named = regions.pop()
                 side, main = side - was_side, main - was_main
                 if name == tag:
                     break
         found.append(now)
-        now = Block(side > 0, main > 0)
+        now = Block(side > 0, main > 0, named)
     found.append(now)
-    out = []
+    out, held, whole = [], Counter(), 0
     for b in found:
         raw = "".join(b.parts)
         text = " ".join((html.unescape(raw) if "&" in raw else raw).split())
         if text:
-            out.append((text, b.linked, b.side, b.main))
-    return out
+            out.append((text, b))
+            if not b.side:
+                whole += len(text)
+                held.update(dict.fromkeys(b.named, len(text)))
+    small = {k for k, n in held.items() if 2 * n <= whole}
+    marked = [(text, b, not small.isdisjoint(b.named)) for text, b in out]
+    return [(text, b.linked, b.side or aside, b.main and not aside) for text, b, aside in marked]
+
+
+def stop_words(text: str) -> tuple[int, int]:
+    """How many words of a text are stop words, and how many it has."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words), len(words)
 
 
-def decide(text: str, linked: int, side: bool, main: bool) -> bool | None:
-    """Whether a block is main text; None where that depends on its neighbours."""
+def decide(text: str, linked: int, side: bool, main: bool, known: bool = True) -> bool | None:
+    """Whether a block is main text; None where that depends on its neighbours.
+
+    ``known`` says whether the page is in a language whose stop words are known.
+    """
     if side:
         return False
     share = linked / len(text)
@@ -118,9 +143,8 @@ def decide(text: str, linked: int, side: bool, main: bool) -> bool | None:
         return False
     if len(text) < SHORT_CHARS:
         return None
-    words = text.lower().split()
-    dense = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
-    if dense:
+    stops, words = stop_words(text)
+    if not known or stops >= STOP_SHARE * words:
         return True if len(text) >= LONG_CHARS else None
     return False
 
@@ -130,7 +154,11 @@ def main_text(page: str | None) -> str:
     found = blocks(page or "")
     if any(main and not side for _, _, side, main in found):
         found = [b if b[3] else (b[0], b[1], True, False) for b in found]  # the page names its main part
-    labels = [decide(*b) for b in found]
+    known = True
+    if not any(main for _, _, _, main in found):
+        counts = [stop_words(text) for text, linked, side, _ in found if not side and linked <= LINK_SHARE * len(text)]
+        known = sum(n for n, _ in counts) >= KNOWN_SHARE * sum(n for _, n in counts)
+    labels = [decide(*b, known) for b in found]
     before, after, last = [], [], None
     for x in labels:
         before.append(last)
