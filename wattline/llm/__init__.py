@@ -13,6 +13,9 @@ every row and the whole of every text:
 ``chat``          conversations as token sequences with a loss mask
 ``page_text``     main text of web pages
 ``warc``          captures assembled from web-archive records
+``sharding``      a reproducible shuffle of all rows into shards
+``alignment``     tokens of two tokenizers aligned, and how often their ids meet
+``prefix_tree``   what conversations share from their first turn on
 
 ``queries`` has one ``(spark, data_dir)`` function per named query over the
 ``documents``, ``pages`` and ``conversations`` tables.  Nothing else in the

@@ -17,15 +17,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.llm.byte_level import ByteEncoder
+
 HEAD, BODY, END = "### ", ": ", " </turn>\n"
 LEARN = "assistant"
 _CONTROLS = re.compile(r"(###|</turn>)")
 _ESCAPED = re.compile(r"\\(###|</turn>)")
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def rank_file(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> bytes:
@@ -35,9 +35,8 @@ def rank_file(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) ->
 
 
 @lru_cache(2)
-def _encoding(source: bytes) -> tiktoken.Encoding:
-    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, source.splitlines())}
-    return tiktoken.Encoding("turns", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+def _encoding(source: bytes) -> ByteEncoder:
+    return ByteEncoder("turns", {base64.b64decode(a): int(b) for a, b in map(bytes.split, source.splitlines())})
 
 
 def escape(text: str) -> str:
@@ -48,10 +47,10 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
-def _turn(enc: tiktoken.Encoding, role: str, text: str, learn: str) -> tuple[np.ndarray, np.ndarray]:
+def _turn(enc: ByteEncoder, role: str, text: str, learn: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of one turn and, for each, whether it is to be learnt."""
-    head, body, end = range(enc.n_vocab, enc.n_vocab + 3)
-    parts = [[head], enc.encode_ordinary(escape(role)), [body], enc.encode_ordinary(escape(text)), [end]]
+    head, body, end = range(enc.size, enc.size + 3)
+    parts = [[head], enc.encode(escape(role)), [body], enc.encode(escape(text)), [end]]
     ends = np.cumsum([len(p) for p in parts])
     steps = np.zeros(ends[-1] + 1, "i1")
     if role == learn:
@@ -91,9 +90,9 @@ def format_turns(turns: DataFrame, source: bytes, conv_id: str = "conv_id", turn
     return coded.select("conv_id", F.row_number().over(ordered).alias("position"), F.coalesce(before, F.lit(0)).alias("first_token"), "formatted", "token_ids", "loss_mask")
 
 
-def read_turn(enc: tiktoken.Encoding, ids: np.ndarray, mask: np.ndarray) -> tuple[str, str, str]:
+def read_turn(enc: ByteEncoder, ids: np.ndarray, mask: np.ndarray) -> tuple[str, str, str]:
     """Role, text, and text under the mask, as the ids of a turn spell them."""
-    first = enc.n_vocab
+    first = enc.size
     body = int(np.flatnonzero(ids == first + 1)[0])
     role, text, learnt = (unescape(enc.decode(x[x < first].tolist())) for x in (ids[:body], ids[body:], ids[mask != 0]))
     return role, text, learnt

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, exact_dedup, packing, page_text, perplexity, secret_scan, simhash, suffix_dedup
+from wattline.llm import alignment, bpe, exact_dedup, packing, page_text, perplexity, secret_scan, sharding, simhash, suffix_dedup
 from wattline.tables import read_table
 
 
@@ -67,3 +67,19 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in byte strings of 400 that occur elsewhere, and the digest of the rest."""
     cut = suffix_dedup.remove(suffix_dedup.repeated_spans(read_table(spark, data_dir, "documents")))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard of 24 and its slot there, by a reproducible shuffle of the rows in order of their ids."""
+    text = F.coalesce("text", F.lit(""))
+    sized = read_table(spark, data_dir, "documents").select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    dealt = sharding.deal(sized, 24, ["doc_id", "size", "text_crc32"])
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "row_number")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how often the corpus links the same ids."""
+    found = alignment.aligned(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored, _ = alignment.score(found.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
