@@ -9,13 +9,13 @@ of the nodes.  Then the nodes skipped get their sums back, last round first.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.session import materialize
+from wattline.session import materialize, shared_root
 
 
 def subtree_sums(tree: DataFrame, node: str, parent: str, values: Sequence[str]) -> DataFrame:
@@ -28,35 +28,44 @@ def subtree_sums(tree: DataFrame, node: str, parent: str, values: Sequence[str])
     own, skipped = [f"_own{i}" for i in range(len(values))], [f"_skipped{i}" for i in range(len(values))]
     kids = tree.where(F.col(parent).isNotNull()).groupBy(F.col(parent).alias("_of")).agg(F.count("*").alias("_kids"))
     start = tree.select(F.col(node).alias("_id"), F.col(parent).alias("_up"), *[F.coalesce(F.col(v), F.lit(0)).cast("long").alias(o) for v, o in zip(values, own, strict=True)])
-    alive = materialize(start.join(kids, F.col("_id") == F.col("_of"), "left").select("_id", "_up", *own, *[F.lit(0).cast("long").alias(s) for s in skipped], F.coalesce("_kids", F.lit(0)).alias("_kids")))
+    nothing = F.when(F.lit(False), F.col("_id"))
+    alive = materialize(start.join(kids, F.col("_id") == F.col("_of"), "left").select("_id", "_up", *own, *[F.lit(0).cast("long").alias(s) for s in skipped], F.coalesce("_kids", F.lit(0)).alias("_kids"), nothing.alias("_gone"), *[F.lit(0).cast("long").alias(f"_gone{o}") for o in own]))
     leaf = (F.col("_kids") == 0) & F.col("_up").isNotNull()
-    summed, moved = [], []
-    while not alive.where(F.col("_up").isNotNull()).isEmpty():
-        summed.append(alive.where(leaf).select("_id", *own))
-        alive = _round(alive, leaf, own, skipped, len(moved))
-        moved.append(alive.where("_gone IS NOT NULL").select(F.col("_gone").alias("_id"), F.col("_id").alias("_below"), *[f"_gone{o}" for o in own]))
-        alive = alive.select("_id", "_up", *own, *skipped, "_kids")
-    summed.append(alive.select("_id", *own))
+    spark, path = tree.sparkSession, f"{shared_root(tree.sparkSession)}/subtree_sums/{uuid.uuid4().hex}"
+    parts: list[str] = []
 
-    known = reduce(DataFrame.unionByName, summed)
-    for skips in reversed(moved):
-        below = known.select(F.col("_id").alias("_below"), *[F.col(o).alias(f"{o}_below") for o in own])
-        back = skips.join(below, "_below").select("_id", *[(F.col(f"_gone{o}") + F.col(f"{o}_below")).alias(o) for o in own])
-        known = known.unionByName(materialize(back))
-    return known.select(F.col("_id").alias(node), *[F.col(o).alias(v) for v, o in zip(values, own, strict=True)])
+    def store(sums: DataFrame) -> None:
+        parts.append(f"{path}/{len(parts)}")
+        sums.select("_id", *own).write.parquet(parts[-1])
 
+    skips = []
+    while True:
+        below_roots, gone = alive.agg(F.count_if(F.col("_up").isNotNull()), F.count("_gone")).first()
+        if gone:
+            skips.append(alive.where("_gone IS NOT NULL").select(F.col("_gone").alias("_id"), F.col("_id").alias("_below"), *[f"_gone{o}" for o in own]))
+        store(alive.where(leaf if below_roots else F.lit(True)))
+        if not below_roots:
+            break
+        alive = _round(alive, leaf, own, skipped)
 
-def _round(alive: DataFrame, leaf: Column, own: list[str], skipped: list[str], number: int) -> DataFrame:
+    stored = alive.select("_id", *own).schema
+    for skip in reversed(skips):
+        below = spark.read.schema(stored).parquet(*parts).select(F.col("_id").alias("_below"), *own)
+        store(skip.join(below, "_below").select("_id", *[(F.col(f"_gone{o}") + F.col(o)).alias(o) for o in own]))
+    return spark.read.schema(stored).parquet(*parts).select(F.col("_id").alias(node), *[F.col(o).alias(v) for v, o in zip(values, own, strict=True)])
+
+
+def _round(alive: DataFrame, leaf: Column, own: list[str], skipped: list[str]) -> DataFrame:
     """The nodes that remain; those whose parent was skipped say which and what it holds without them."""
     # Rake.  What a node hands up is its own sum and those of the nodes skipped above it.
     handed = [F.sum(F.when(leaf, F.col(o) + F.col(s)).otherwise(0)).alias(f"{o}_handed") for o, s in zip(own, skipped, strict=True)]
     gains = alive.where(F.col("_up").isNotNull()).groupBy(F.col("_up").alias("_of")).agg(*handed, F.count_if(~leaf).alias("_left"), F.min(F.when(~leaf, F.col("_id"))).alias("_only"))
     inner = alive.where(~leaf).join(gains, F.col("_id") == F.col("_of"), "left")
-    raked = inner.select("_id", "_up", *[(F.col(o) + F.coalesce(f"{o}_handed", F.lit(0))).alias(o) for o in own], *skipped, F.coalesce("_left", F.lit(0)).alias("_kids"), "_only")
+    raked = materialize(inner.select("_id", "_up", *[(F.col(o) + F.coalesce(f"{o}_handed", F.lit(0))).alias(o) for o in own], *skipped, F.coalesce("_left", F.lit(0)).alias("_kids"), "_only"))
 
     # Compress.
     def dice(name: str) -> Column:
-        return F.xxhash64(F.lit(number), F.col(name))
+        return F.xxhash64(name)
 
     goes = F.col("_up").isNotNull() & (F.col("_kids") == 1) & (dice("_id") < dice("_up")) & (dice("_id") < dice("_only"))
     gone = raked.where(goes).select(F.col("_only").alias("_child"), F.col("_id").alias("_gone"), F.col("_up").alias("_above"), *[F.col(c).alias(f"{c}_gone") for c in own + skipped])

@@ -29,13 +29,14 @@ def number_turns(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
 
     Turns go by number, null first; equal numbers by role and by the first characters of the text.
     Null roles and texts become empty, repeated rows are turns of their own, and rows without a
-    conversation id form one conversation.
+    conversation id form one conversation.  The result is stored, so it can be used many times.
     """
     words = [F.coalesce(F.col(c), F.lit("")).alias(name) for c, name in ((role, "role"), (text, "text"))]
     rows = turns.select(F.col(conv_id).alias("conv_id"), F.col(turn).alias("_turn"), *words)
     placed = numbered(rows, "_n", "conv_id", "_turn", F.substring("role", 1, 32), F.substring("text", 1, 32), F.xxhash64("role", "text"))
     first = placed.groupBy(F.col("conv_id").alias("_conv")).agg(F.min("_n").alias("_first"))
-    return placed.join(first, F.col("conv_id").eqNullSafe(F.col("_conv"))).select("conv_id", (F.col("_n") - F.col("_first") + 1).alias("depth"), "role", "text")
+    found = placed.join(first, F.col("conv_id").eqNullSafe(F.col("_conv")))
+    return materialize(found.select("conv_id", (F.col("_n") - F.col("_first") + 1).alias("depth"), "role", "text"))
 
 
 def _node(first: Column, second: Column) -> Column:
