@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from wattline.operators import energy, quality
 from wattline.sources import exports
 from wattline.sources import feed as feed_src
-from wattline.streaming import changelog
 from wattline.streaming import exports as stream_exports
 from wattline.streaming import feed as stream_feed
 
@@ -53,8 +52,6 @@ def test_feed_streams_survive_restart_and_late_small_ids(spark, feed):
 
     _copy_parts(spark, parts, landing, 2)
     stream_feed.stream_clean_feed_readings(spark, landing, f"{out}/clean", glob="*.parquet", max_files=1)
-    # Compaction between runs: later reads start from the snapshot.
-    assert changelog.compact(spark, f"{out}/clean/changes", stream_feed.CLEAN_SCHEMA, ["site_id", "measure", "ts"]) == 1
     stream_feed.stream_feed_monthly_energy(spark, landing, f"{out}/months", glob="*.parquet", max_files=1)
     stream_feed.stream_feed_completeness(spark, landing, f"{out}/spans", glob="*.parquet", max_files=1)
 
@@ -74,6 +71,8 @@ def test_feed_streams_survive_restart_and_late_small_ids(spark, feed):
     want_comp = quality.completeness(feed_src.readings(feed))
     assert sorted(spark_rows(comp)) == sorted(spark_rows(want_comp.select(*comp.columns)))
 
+    assert not glob.glob(f"{out}/*/_checkpoints/**/state/*", recursive=True)  # no query keeps state
+
     # A rerun with nothing new changes nothing.
     again = stream_feed.stream_clean_feed_readings(spark, landing, f"{out}/clean", glob="*.parquet", max_files=1)
     assert again.count() == clean.count()

@@ -11,10 +11,12 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import tables
 from .operators import audit, energy, fleet, profiles, quality, solar
-from .plans import build, ingest
+from .operators.days import day_states, monthly_sums
+from .plans import build, ingest, refresh
 from .session import job_dir, materialize
 from .sources import catalog as catalog_src
 from .sources import exports, sinks
@@ -36,6 +38,19 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_src.readings(tables.feed(spark, data_dir))
 
 
+def _by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_src.readings_by_day(tables.feed(spark, data_dir))
+
+
+def _days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return day_states(_by_day(spark, data_dir))
+
+
+def _stored_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day states computed once, for queries that derive several figures from them."""
+    return materialize(_days(spark, data_dir))
+
+
 def _shared_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings computed once, for queries that use them in several branches."""
     return materialize(_readings(spark, data_dir))
@@ -88,70 +103,71 @@ def typical_day_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heatmap_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year shown in each series' heatmap as of AS_OF."""
-    return profiles.heatmap_year(_readings(spark, data_dir), AS_OF)
+    return profiles.heatmap_year_from_monthly(monthly_sums(_days(spark, data_dir)), AS_OF)
 
 
 def heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean quarter-hour kWh per day and hour of each series' heatmap year."""
-    return profiles.heatmap(_readings(spark, data_dir), AS_OF)
+    return profiles.heatmap(_by_day(spark, data_dir), AS_OF)
 
 
 def heatmap_month_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day of year of each month start in every series' heatmap year (the heatmap's axis ticks)."""
-    return profiles.heatmap_month_ticks(profiles.heatmap_year(_readings(spark, data_dir), AS_OF))
+    return profiles.heatmap_month_ticks(profiles.heatmap_year_from_monthly(monthly_sums(_days(spark, data_dir)), AS_OF))
 
 
 def heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap as hour rows with one column per day of year (d001..d366)."""
-    return profiles.heatmap_matrix(profiles.heatmap(_readings(spark, data_dir), AS_OF))
+    return profiles.heatmap_matrix(profiles.heatmap(_by_day(spark, data_dir), AS_OF))
 
 
 def heatmap_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heatmap colour scale: exact 98th percentile of positive cells, and whether a cell is empty."""
-    return profiles.heatmap_scale(profiles.heatmap(_readings(spark, data_dir), AS_OF))
+    return profiles.heatmap_scale(profiles.heatmap(_by_day(spark, data_dir), AS_OF))
 
 
 def heatmap_scale_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heatmap colour scale with bounded memory per series (member near the 98th percentile)."""
-    return profiles.heatmap_scale(profiles.heatmap(_readings(spark, data_dir), AS_OF), approx=True)
+    return profiles.heatmap_scale(profiles.heatmap(_by_day(spark, data_dir), AS_OF), approx=True)
 
 
 def completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected, present and missing quarter hours per series, and percent missing."""
-    return quality.completeness(_readings(spark, data_dir))
+    return quality.completeness(_days(spark, data_dir))
 
 
 def detect_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of at least two days of missing quarter hours per series."""
-    return quality.detect_gaps(_readings(spark, data_dir))
+    return quality.detect_gaps(_days(spark, data_dir))
 
 
 def rank_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long gaps ranked per series, longest first, ties in time order."""
-    return quality.rank_gaps(quality.detect_gaps(_readings(spark, data_dir)))
+    return quality.rank_gaps(quality.detect_gaps(_days(spark, data_dir)))
 
 
 def missing_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missing quarter-hour timestamp between each series' first and last reading."""
-    return quality.missing_slots(_readings(spark, data_dir))
+    return quality.missing_slots(_days(spark, data_dir))
 
 
 def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested completeness record per series with heatmap year and ranked gaps."""
-    r = _shared_readings(spark, data_dir)
+    days = _stored_days(spark, data_dir)
+    years = profiles.heatmap_year_from_monthly(monthly_sums(days), AS_OF)
     path = f"{job_dir(spark, 'completeness_report', data_dir)}/completeness_report"
-    sinks.write_json(quality.completeness_report(r, profiles.heatmap_year(r, AS_OF)), path)
+    sinks.write_json(quality.completeness_report(days, years), path)
     return sinks.read_completeness_report(spark, path)
 
 
 def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness per series and month, adding up to the series figures."""
-    return quality.monthly_completeness(_readings(spark, data_dir))
+    return quality.monthly_completeness(_days(spark, data_dir))
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per series: months, total MWh, heatmap year, percent present, long gaps."""
-    return quality.series_summary(_shared_readings(spark, data_dir), AS_OF)
+    return quality.series_summary(_stored_days(spark, data_dir), AS_OF)
 
 
 # --- catalog, export files and the feed -------------------------------------
@@ -390,8 +406,8 @@ def annual_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual overview with long-gap and partial-year flags."""
-    r = _shared_readings(spark, data_dir)
-    return fleet.annual_quality_flags(fleet.annual_overview(r), quality.detect_gaps(r), AS_OF)
+    days = _stored_days(spark, data_dir)
+    return fleet.annual_quality_flags(fleet.annual_overview(days, monthly_sums(days)), quality.detect_gaps(days), AS_OF)
 
 
 def annual_stack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,7 +432,7 @@ def installation_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completeness_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade of every catalog series and series with readings: good, warn, bad or n/d."""
-    comp = quality.completeness(_readings(spark, data_dir))
+    comp = quality.completeness(_days(spark, data_dir))
     return quality.completeness_grade(comp, catalog_src.series_catalog(_sites(spark, data_dir)))
 
 
@@ -434,9 +450,9 @@ def annual_with_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_overview_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart rows: energy, flags, stack bounds, fleet total and irradiance."""
-    r = _shared_readings(spark, data_dir)
+    days = _stored_days(spark, data_dir)
     return fleet.annual_overview_chart_data(
-        fleet.annual_overview(r), quality.detect_gaps(r), _sites(spark, data_dir),
+        fleet.annual_overview(days, monthly_sums(days)), quality.detect_gaps(days), _sites(spark, data_dir),
         annual_irradiance(spark, data_dir), AS_OF,
     )
 
@@ -444,6 +460,10 @@ def annual_overview_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- whole runs ------------------------------------------------------------------
 
 
+# Messages received up to this UTC instant are in the stored build that later ones refresh.
+REFRESH_CUTOFF = dt.datetime(2026, 6, 15, tzinfo=dt.timezone.utc)
+
+
 def build_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores every per-series aggregate and the completeness report; returns the summary."""
     out = job_dir(spark, "build_aggregates", data_dir)
@@ -451,6 +471,12 @@ def build_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_aggregates(spark, stored, _hourly_irradiance(spark, data_dir), out, AS_OF)
 
 
+def refresh_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings and tables, as of REFRESH_CUTOFF, brought up to date; the months that changed."""
+    out = job_dir(spark, "refresh_aggregates", data_dir)
+    return refresh.refresh(spark, tables.feed(spark, data_dir), out, REFRESH_CUTOFF, AS_OF)
+
+
 def run_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full run over the data folder; one status row per catalog series."""
     out = job_dir(spark, "run_full_build", data_dir)
@@ -461,10 +487,20 @@ def run_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_charts_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aggregates and chart tables from stored readings; one status row per table."""
-    out = job_dir(spark, "run_charts_only", data_dir)
-    stored = _stored_feed_readings(spark, data_dir)
-    return build.run_charts_only(spark, stored, _sites(spark, data_dir), _hourly_irradiance(spark, data_dir), out, AS_OF)
+    """Aggregates and chart tables made anew from the merged readings that a full build stored.
+
+    If none has, one runs first.  Stores a status row per table; returns the summary of each series
+    and whether its readings come from its export file or from the feed.
+    """
+    built, out = job_dir(spark, "run_full_build", data_dir), job_dir(spark, "run_charts_only", data_dir)
+    if not sinks.is_stored(spark, f"{built}/merged"):
+        run_full_build(spark, data_dir)
+    merged = sinks.read_readings(spark, f"{built}/merged", ("site_id", "measure", "ts", "kwh", "source"))
+    hourly = ingest.stored_irradiance(spark, built)
+    status = build.run_charts_only(spark, merged.drop("source"), _sites(spark, data_dir), hourly, out, AS_OF)
+    status.write.mode("overwrite").parquet(f"{out}/status")
+    source = merged.groupBy("site_id", "measure").agg(F.min("source").alias("source"))  # a series has one
+    return source.join(quality.series_summary(spark.read.parquet(f"{out}/days"), AS_OF), ["site_id", "measure"])
 
 
 # --- streaming -------------------------------------------------------------------

@@ -62,8 +62,12 @@ def _spanned_months(sums: DataFrame, keys, value: str, fill) -> DataFrame:
 
 def monthly_energy(readings: DataFrame) -> DataFrame:
     """MWh per series and month over the series' span; months without readings are 0."""
-    sums = monthly_sums(readings).select(*K, "month", (F.col("kwh") / 1000).alias("mwh"))
-    return _spanned_months(sums, K, "mwh", 0.0)
+    return monthly_from_sums(monthly_sums(readings))
+
+
+def monthly_from_sums(sums: DataFrame) -> DataFrame:
+    """:func:`monthly_energy` from monthly kWh sums."""
+    return _spanned_months(sums.select(*K, "month", (F.col("kwh") / 1000).alias("mwh")), K, "mwh", 0.0)
 
 
 def monthly_energy_nullable(readings: DataFrame, first_year: int, last_year: int) -> DataFrame:

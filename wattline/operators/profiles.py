@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import SEASONS, SLOTS_PER_DAY, slot_of_day
@@ -96,28 +96,29 @@ def _day_cells(readings: DataFrame) -> DataFrame:
     """
     hour = F.hour("ts")
     cells = F.array(*[F.avg(F.when(hour == h, F.col("kwh"))) for h in range(24)]).alias("cells")
-    return readings.groupBy(*K, F.to_date("ts").alias("day")).agg(F.sum("kwh").alias("kwh"), cells).select(
+    day = "day" if "day" in readings.columns else F.to_date("ts").alias("day")
+    return readings.groupBy(*K, day).agg(F.sum("kwh").alias("kwh"), cells).select(
         *K, F.year("day").alias("year"), F.dayofyear("day").alias("day_of_year"), "kwh", "cells"
     )
 
 
-def heatmap_days(readings: DataFrame, years: DataFrame) -> DataFrame:
-    """Per series and day of its heatmap year that has readings: 24 hourly means."""
-    return _day_cells(readings).join(years, [*K, "year"]).select(*K, "year", "day_of_year", "cells")
-
-
 def heatmap(readings: DataFrame, as_of: dt.date, years: DataFrame | None = None) -> DataFrame:
     """Mean quarter-hour kWh per series, day of year and hour, in the heatmap year.
 
     Days without readings are absent; hours without readings on a present day are
-    NULL.  Without given ``years`` the heatmap year is chosen from the same
-    per-day aggregate that holds the cells, so the readings are scanned once.
+    NULL.  Without given ``years`` the heatmap year is chosen by windows over the
+    rows per day that hold the cells, by the rule of :func:`heatmap_year_from_monthly`,
+    so the readings are scanned once and nothing is joined.
     """
     days = _day_cells(readings)
     if years is None:
-        by_year = days.select(*K, F.make_date("year", F.lit(1), F.lit(1)).alias("month"), "kwh")
-        years = heatmap_year_from_monthly(by_year, as_of)
-    chosen = days.join(years, [*K, "year"])
+        # Both windows find their rows together: a series has one row per day.
+        together = days.repartition(*K).withColumn("total", F.sum("kwh").over(Window.partitionBy(*K, "year")))
+        y, positive, series = F.col("year"), F.col("total") > 0, Window.partitionBy(*K)
+        latest = [F.max(F.when(positive & (y < as_of.year), y)), F.max(F.when(positive, y)), F.max(y)]
+        chosen = together.withColumn("shown", F.coalesce(*[m.over(series) for m in latest])).where(y == F.col("shown"))
+    else:
+        chosen = days.join(years, [*K, "year"])
     return chosen.select(*K, "year", "day_of_year", F.posexplode("cells").alias("hour", "kwh")).select(
         *K, "year", "day_of_year", F.col("hour").cast("int").alias("hour"), "kwh"
     )

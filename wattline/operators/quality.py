@@ -2,10 +2,8 @@
 
 The slot grid of a series starts at its first reading and steps by 15 minutes
 up to its last one; a slot is filled when a reading has exactly its timestamp.
-Counts come from arithmetic on the first and last reading, never from a
-generated grid.  Runs of unfilled slots come from ``lead`` over filled slot
-indexes, computed in fixed-size blocks of the grid so that no window partition
-holds more than one block of one series, however large the series.
+Everything comes from day states (:mod:`wattline.operators.days`), never from a
+generated grid; each function takes clean readings or their day states.
 """
 
 from __future__ import annotations
@@ -15,35 +13,26 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import SLOT_MICROS, SLOTS_PER_DAY, micros_between, plus_slots
+from ..functions.calendar import SLOT_MICROS, SLOTS_PER_DAY, micros_between, month_start, plus_slots
+from ..functions.spine import months_spine
+from .days import day_states, monthly_sums, series_bounds, unfilled_runs
 from .energy import K
+from .profiles import heatmap_year_from_monthly
 
 # Two days of quarter hours: shorter runs of missing readings are not reported.
 LONG_GAP_SLOTS = 2 * SLOTS_PER_DAY
-# Grid block for the run search: 32 days of slots.
-BLOCK_SLOTS = 32 * SLOTS_PER_DAY
 # Grade limits on percent missing: below the first is good, below the second warn.
 GOOD_BELOW, WARN_BELOW = 2.0, 15.0
 
 
-def series_bounds(readings: DataFrame) -> DataFrame:
-    """Per series: first and last timestamp, readings present, slots expected."""
-    b = readings.groupBy(*K).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("present")
-    )
-    expected = F.floor(micros_between(F.col("first_ts"), F.col("last_ts")) / SLOT_MICROS) + 1
-    return b.withColumn("expected", expected.cast("bigint"))
-
-
-def completeness(readings: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+def completeness(readings: DataFrame) -> DataFrame:
     """Expected, present and missing quarter hours per series, and percent missing.
 
     ``missing`` is negative when off-grid readings push ``present`` up; the
     skipped spring hour counts four missing slots, the repeated autumn hour once.
     """
-    b = series_bounds(readings) if bounds is None else bounds
     missing = F.col("expected") - F.col("present")
-    return b.select(
+    return series_bounds(day_states(readings)).select(
         *K,
         F.to_date("first_ts").alias("start_date"),
         F.to_date("last_ts").alias("end_date"),
@@ -54,61 +43,13 @@ def completeness(readings: DataFrame, bounds: DataFrame | None = None) -> DataFr
     )
 
 
-def filled_slots(readings: DataFrame, bounds: DataFrame) -> DataFrame:
-    """On-grid readings as slot indexes: (K, first_ts, expected, idx)."""
-    r = readings.select(*K, "ts").join(bounds.select(*K, "first_ts", "expected"), K)
-    d = micros_between(F.col("first_ts"), F.col("ts"))
-    return r.where(d % SLOT_MICROS == 0).select(
-        *K, "first_ts", "expected", (d / SLOT_MICROS).cast("bigint").alias("idx")
-    )
-
-
-def unfilled_runs(readings: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
-    """Every maximal run of unfilled slots: (K, first_ts, idx_from, idx_to, slots).
-
-    One windowed pass over each grid block gives every filled slot its successor
-    in the block and marks the block's first and last filled slot.  Runs inside a
-    block follow from the successor; runs crossing block edges come from the last
-    slot of each block and the first slot of the next non-empty block (a second,
-    small window over one row per block); the run after the last filled slot ends
-    at the end of the grid.  No window partition holds more than one block of one
-    series, and both kinds of runs come from the same shuffle.
-    """
-    b = series_bounds(readings) if bounds is None else bounds
-    f = filled_slots(readings, b).withColumn("block", F.floor(F.col("idx") / BLOCK_SLOTS))
-    block = Window.partitionBy(*K, "block")
-    w = f.select(
-        *K,
-        "first_ts",
-        "expected",
-        "block",
-        "idx",
-        F.lead("idx").over(block.orderBy("idx")).alias("next_idx"),
-        F.min("idx").over(block).alias("block_min"),
-        F.max("idx").over(block).alias("block_max"),
-    )
-    inside = w.where(F.col("next_idx").isNotNull()).select(
-        *K, "first_ts", (F.col("idx") + 1).alias("idx_from"), (F.col("next_idx") - 1).alias("idx_to")
-    )
-    edges = w.where(F.col("idx") == F.col("block_max"))
-    next_min = F.lead("block_min").over(Window.partitionBy(*K).orderBy("block"))
-    across = edges.select(
-        *K,
-        "first_ts",
-        (F.col("block_max") + 1).alias("idx_from"),
-        (F.coalesce(next_min, F.col("expected")) - 1).alias("idx_to"),
-    )
-    runs = inside.unionByName(across).withColumn("slots", F.col("idx_to") - F.col("idx_from") + 1)
-    return runs.where(F.col("slots") > 0)
-
-
-def detect_gaps(readings: DataFrame, min_slots: int = LONG_GAP_SLOTS, bounds: DataFrame | None = None) -> DataFrame:
+def detect_gaps(readings: DataFrame, min_slots: int = LONG_GAP_SLOTS) -> DataFrame:
     """Runs of at least ``min_slots`` consecutive unfilled slots (default two days).
 
     ``gap_start``/``gap_end`` are the dates of the first and last unfilled slot;
     ``days`` = slots / 96 rounded half to even at one decimal.
     """
-    runs = unfilled_runs(readings, bounds).where(F.col("slots") >= min_slots)
+    runs = unfilled_runs(day_states(readings)).where(F.col("slots") >= min_slots)
     return runs.select(
         *K,
         F.to_date(plus_slots(F.col("first_ts"), F.col("idx_from"))).alias("gap_start"),
@@ -124,14 +65,14 @@ def rank_gaps(gaps: DataFrame) -> DataFrame:
     return gaps.withColumn("gap_rank", F.row_number().over(w).cast("int"))
 
 
-# Rows per generated block of missing timestamps: a long outage is expanded in
-# pieces, so no single generated array grows with the outage's length.
-_EXPAND_BLOCK = BLOCK_SLOTS
+# Missing timestamps generated at once: a long outage is expanded in pieces of 32
+# days, so no single generated array grows with the outage's length.
+_EXPAND_BLOCK = 32 * SLOTS_PER_DAY
 
 
-def missing_slots(readings: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+def missing_slots(readings: DataFrame) -> DataFrame:
     """Every unfilled slot timestamp of each series between its first and last reading."""
-    runs = unfilled_runs(readings, bounds)
+    runs = unfilled_runs(day_states(readings))
     starts = runs.select(
         *K, "first_ts", "idx_to", F.explode(F.sequence("idx_from", "idx_to", F.lit(_EXPAND_BLOCK))).alias("b")
     )
@@ -156,15 +97,15 @@ def gap_lists(ranked: DataFrame) -> DataFrame:
 GAPS_TYPE = "array<struct<start:date,end:date,days:double>>"
 
 
-def completeness_report(readings: DataFrame, years: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+def completeness_report(readings: DataFrame, years: DataFrame) -> DataFrame:
     """One record per series: completeness counts, heatmap year and its long gaps.
 
     ``years`` is the heatmap year per series.  ``gaps`` is ordered longest first
     and is an empty array, never NULL, when the series has none.
     """
-    b = series_bounds(readings) if bounds is None else bounds
-    comp = completeness(readings, b)
-    lists = gap_lists(rank_gaps(detect_gaps(readings, bounds=b)))
+    days = day_states(readings)
+    comp = completeness(days)
+    lists = gap_lists(rank_gaps(detect_gaps(days)))
     return (
         comp.join(years.select(*K, F.col("year").alias("heatmap_year")), K, "left")
         .join(lists, K, "left")
@@ -203,17 +144,14 @@ def completeness_grade(comp: DataFrame, catalog_series: DataFrame) -> DataFrame:
 
 def series_summary(readings: DataFrame, as_of: dt.date) -> DataFrame:
     """One line per series: months spanned, total MWh, heatmap year, % present, long gaps."""
-    from .energy import monthly_sums
-    from .profiles import heatmap_year_from_monthly
-
-    sums = monthly_sums(readings)
-    b = series_bounds(readings)
+    days = day_states(readings)
+    sums = monthly_sums(days)
     per = sums.groupBy(*K).agg(
         F.min("month").alias("m0"), F.max("month").alias("m1"), (F.sum("kwh") / 1000).alias("total_mwh")
     )
     years = heatmap_year_from_monthly(sums, as_of)
-    comp = completeness(readings, b)
-    gaps = detect_gaps(readings, bounds=b).groupBy(*K).agg(F.count(F.lit(1)).alias("gaps"))
+    comp = completeness(days)
+    gaps = detect_gaps(days).groupBy(*K).agg(F.count(F.lit(1)).alias("gaps"))
     return (
         per.join(years, K)
         .join(comp.select(*K, "pct_missing"), K)
@@ -229,7 +167,7 @@ def series_summary(readings: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def monthly_completeness(readings: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+def monthly_completeness(readings: DataFrame) -> DataFrame:
     """Completeness per series and calendar month of its span.
 
     ``expected`` counts the slots of the series' grid (anchored at its first
@@ -237,11 +175,9 @@ def monthly_completeness(readings: DataFrame, bounds: DataFrame | None = None) -
     months of a series add up exactly to its :func:`completeness` figures, so a
     meter whose data degraded shows when it happened.
     """
-    from ..functions.calendar import month_start
-    from ..functions.spine import months_spine
-
-    b = series_bounds(readings) if bounds is None else bounds
-    counts = readings.groupBy(*K, month_start(F.col("ts")).alias("month")).agg(F.count(F.lit(1)).alias("present"))
+    days = day_states(readings)
+    b = series_bounds(days)
+    counts = monthly_sums(days).select(*K, "month", F.col("n").alias("present"))
     months = months_spine(
         b.select(*K, "first_ts", "expected", month_start(F.col("first_ts")).alias("m0"),
                  month_start(F.col("last_ts")).alias("m1")),

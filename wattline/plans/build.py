@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import energy, fleet, profiles, quality, solar
+from ..operators.days import day_states, monthly_sums
 from ..sources import sinks
 from ..sources.catalog import K, series_catalog
 
@@ -28,8 +29,8 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
-def _aggregate_tables(readings: DataFrame, hourly_irr: DataFrame | None, as_of: dt.date) -> dict[str, Callable[[], DataFrame]]:
-    sums = energy.monthly_sums(readings)
+def _aggregate_tables(readings: DataFrame, days: DataFrame, hourly_irr: DataFrame | None, as_of: dt.date) -> dict[str, Callable[[], DataFrame]]:
+    sums = monthly_sums(days)
     years = profiles.heatmap_year_from_monthly(sums, as_of)
     tables: dict[str, Callable[[], DataFrame]] = {
         "monthly": lambda: energy.monthly_energy(readings),
@@ -43,31 +44,38 @@ def _aggregate_tables(readings: DataFrame, hourly_irr: DataFrame | None, as_of:
     return tables
 
 
+def _stored_days(spark: SparkSession, readings: DataFrame, out_dir: str) -> DataFrame:
+    days = day_states(readings)
+    sinks.write_table(days, f"{out_dir}/days")
+    return spark.read.schema(days.schema).parquet(f"{out_dir}/days")
+
+
 def build_aggregates(
     spark: SparkSession, readings: DataFrame, hourly_irr: DataFrame | None, out_dir: str, as_of: dt.date
 ) -> DataFrame:
     """Stores monthly, annual, typical-day, heatmap and heatmap-year tables, the
     completeness report (JSON, one record per series) and annual irradiance;
-    returns the series summary."""
-    for name, make in _aggregate_tables(readings, hourly_irr, as_of).items():
+    returns the series summary.  Day states are stored first; all but the profiles derive from them."""
+    days = _stored_days(spark, readings, out_dir)
+    for name, make in _aggregate_tables(readings, days, hourly_irr, as_of).items():
         sinks.write_table(make(), f"{out_dir}/{name}")
     years = spark.read.parquet(f"{out_dir}/heatmap_year")
-    sinks.write_json(quality.completeness_report(readings, years), f"{out_dir}/completeness_report")
-    return quality.series_summary(readings, as_of)
+    sinks.write_json(quality.completeness_report(days, years), f"{out_dir}/completeness_report")
+    return quality.series_summary(days, as_of)
 
 
 def chart_tables(
-    readings: DataFrame, sites: DataFrame, hourly_irr: DataFrame, as_of: dt.date
+    readings: DataFrame, days: DataFrame, sites: DataFrame, hourly_irr: DataFrame, as_of: dt.date
 ) -> dict[str, Callable[[], DataFrame]]:
     """The chart tables: annual overview rows, year overlays, profiles, heatmaps, timeline."""
-    sums = energy.monthly_sums(readings)
+    sums = monthly_sums(days)
     years = profiles.heatmap_year_from_monthly(sums, as_of)
     return {
         "annual_overview_chart_data": lambda: fleet.annual_overview_chart_data(
-            fleet.annual_overview(readings, sums), quality.detect_gaps(readings), sites,
+            fleet.annual_overview(days, sums), quality.detect_gaps(days), sites,
             solar.annual_irradiance(hourly_irr), as_of,
         ),
-        "year_overlay": lambda: energy.year_overlay(energy.monthly_energy(readings)),
+        "year_overlay": lambda: energy.year_overlay(energy.monthly_from_sums(sums)),
         "typical_day_chart": lambda: profiles.typical_day(readings),
         "heatmap_chart": lambda: profiles.heatmap(readings, as_of, years),
         "heatmap_scale": lambda: profiles.heatmap_scale(profiles.heatmap(readings, as_of, years)),
@@ -84,8 +92,9 @@ def run_charts_only(
     table: ``stage``, ``table``, ``status`` ('ok' or 'failed') and ``error``.
     """
     status = []
-    stages = [("aggregate", _aggregate_tables(readings, hourly_irr, as_of)),
-              ("charts", chart_tables(readings, sites, hourly_irr, as_of))]
+    days = _stored_days(spark, readings, out_dir)
+    stages = [("aggregate", _aggregate_tables(readings, days, hourly_irr, as_of)),
+              ("charts", chart_tables(readings, days, sites, hourly_irr, as_of))]
     for stage, tables in stages:
         for name, make in tables.items():
             try:
@@ -95,7 +104,7 @@ def run_charts_only(
                 status.append((stage, name, "failed", str(exc)))
     try:
         years = spark.read.parquet(f"{out_dir}/heatmap_year")
-        sinks.write_json(quality.completeness_report(readings, years), f"{out_dir}/completeness_report")
+        sinks.write_json(quality.completeness_report(days, years), f"{out_dir}/completeness_report")
         status.append(("aggregate", "completeness_report", "ok", None))
     except Exception as exc:
         status.append(("aggregate", "completeness_report", "failed", str(exc)))
@@ -133,8 +142,10 @@ def run_full_build(
     readings = merged.select(*K, "ts", "kwh")
     stage("build_aggregates", lambda: build_aggregates(spark, readings, hourly, f"{out_dir}/aggregates", as_of).count())
 
+    days = spark.read.parquet(f"{out_dir}/aggregates/days")
+
     def charts():
-        for name, make in chart_tables(readings, sites, hourly, as_of).items():
+        for name, make in chart_tables(readings, days, sites, hourly, as_of).items():
             sinks.write_table(make(), f"{out_dir}/charts/{name}")
 
     stage("chart_tables", charts)
@@ -146,7 +157,7 @@ def run_full_build(
         F.date_format(F.min("ts"), "yyyy-MM").alias("first_month"),
         F.date_format(F.max("ts"), "yyyy-MM").alias("last_month"),
     )
-    comp = quality.completeness(readings).select(*K, "pct_missing")
+    comp = quality.completeness(days).select(*K, "pct_missing")
     return (
         catalog.select(*K)
         .join(picked, K, "left")

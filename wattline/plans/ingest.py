@@ -69,6 +69,13 @@ def ingest_irradiance_exports(spark: SparkSession, lines: DataFrame, out_dir: st
     hourly = irradiance.hourly_irradiance(lines)
     by_year = hourly.repartition("location_id", F.year("ts"))
     sinks.write_table(by_year, f"{out_dir}/irradiance", ("location_id",))
-    return spark.read.schema(by_year.schema).parquet(f"{out_dir}/irradiance").select(
-        "location_id", "file_name", "line_no", "ts", "irr_wm2", "kwh_m2"
-    )
+    return stored_irradiance(spark, out_dir)
+
+
+IRRADIANCE_SCHEMA = "location_id string, file_name string, line_no bigint, ts timestamp_ntz, irr_wm2 double, kwh_m2 double"
+
+
+def stored_irradiance(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The hourly table that :func:`ingest_irradiance_exports` stored."""
+    columns = ("location_id", "file_name", "line_no", "ts", "irr_wm2", "kwh_m2")
+    return spark.read.schema(IRRADIANCE_SCHEMA).parquet(f"{out_dir}/irradiance").select(*columns)

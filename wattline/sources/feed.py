@@ -58,6 +58,16 @@ def readings(feed: DataFrame) -> DataFrame:
     return clean_feed_readings(feed).select(*KEY, "kwh")
 
 
+def readings_by_day(feed: DataFrame) -> DataFrame:
+    """The clean readings with their ``day``, all of a series and day in one task.
+
+    What is then grouped by series and day needs no other shuffle.  A day has 96
+    quarter hours, however large the series.
+    """
+    days = usable(feed).withColumn("day", F.to_date("ts")).repartition("site_id", "measure", "day")
+    return days.groupBy("site_id", "measure", "day", "ts").agg(F.min_by("kwh", "reading_id").alias("kwh"))
+
+
 def unknown_sites(feed: DataFrame, sites: DataFrame) -> DataFrame:
     """Site ids of the feed that the catalog does not list, with their message counts."""
     return (

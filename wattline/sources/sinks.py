@@ -40,6 +40,12 @@ def read_readings(spark: SparkSession, path: str, columns: Sequence[str] = ("sit
     return spark.read.schema(READINGS_SCHEMA).parquet(path).select(*columns)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a whole table was written to ``path``: its writer leaves a mark at the end."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def write_json(df: DataFrame, path: str) -> None:
     """One JSON record per row (e.g. the nested completeness report)."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").json(path)

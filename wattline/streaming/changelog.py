@@ -5,12 +5,6 @@ Each micro-batch writes the rows it changed into its own folder
 restart replaces its own output instead of doubling it.  The current table is
 the latest logged row per key.  Only the changed rows are written per batch, so
 the cost of a batch follows the batch, not the table.
-
-:func:`compact` stores the current table as a snapshot ``<path>_snapshots/upto=<n>``;
-later reads start from the newest snapshot and only add the batches after it
-(pruned by the ``batch_id`` partition), so reading stays proportional to the
-table plus recent changes rather than to the whole history.  Old batches and
-snapshots are left in place for the operator's retention policy.
 """
 
 from __future__ import annotations
@@ -42,44 +36,13 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(StructType([*schema, StructField("batch_id", IntegerType())])).parquet(path)
 
 
-def _latest_snapshot(spark: SparkSession, path: str):
-    root = f"{path}_snapshots"
-    if not _exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(p)
-        if st.getPath().getName().startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
-    return max(done) if done else None
-
-
 def current(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """The latest row of each key: newest snapshot plus the batches logged after it."""
-    log = read_log(spark, path, schema)
-    upto = _latest_snapshot(spark, path)
-    if upto is not None:
-        snap = spark.read.parquet(f"{path}_snapshots/upto={upto}")
-        log = snap.unionByName(log.where(F.col("batch_id") > upto).select(*snap.columns))
+    """The latest logged row of each key."""
     values = [c for c in schema.fieldNames() if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    latest = read_log(spark, path, schema).groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def compact(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> int | None:
-    """Stores the current table as a snapshot up to the newest logged batch; returns that batch."""
-    log = read_log(spark, path, schema)
-    top = log.agg(F.max("batch_id")).first()[0]
-    if top is None:
-        return None
-    snap = current(spark, path, schema, keys).withColumn("batch_id", F.lit(top).cast("int"))
-    snap.write.mode("overwrite").parquet(f"{path}_snapshots/upto={top}")
-    return top
-
-
 def run_available(queries) -> None:
     """Waits for ``availableNow`` queries to finish and re-raises the first failure."""
     for q in queries:

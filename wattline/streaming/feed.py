@@ -1,33 +1,32 @@
 """Streaming versions of the feed jobs: clean readings, monthly energy, completeness.
 
-The feed is read as a file stream of Parquet messages.  Messages may arrive in
-any order and months late; every result converges to the batch result over all
-messages seen, because each stateful step is order-independent (the smallest
-``reading_id`` wins, sums are recomputed per month from the month's winners).
-Progress is checkpointed; results go to idempotent change logs (see
-:mod:`wattline.streaming.changelog`), so a restarted query neither loses nor
-doubles readings.
+The feed is read as a file stream of Parquet messages, in any order and months late.
+No query keeps state.  Each batch logs its own winners, the usable messages with the
+smallest ``reading_id`` of a series and timestamp, and readers choose the smallest
+again among the batches.  Monthly energy and completeness come from day states: a
+batch computes those of the months it touched anew, from the log.
+
+Progress is checkpointed, and a batch that runs again replaces what it wrote (see
+:mod:`wattline.streaming.changelog`), so a restart neither loses nor doubles readings.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql import types as T
 
-from ..functions.calendar import SLOT_MICROS, epoch_micros, micros_between, month_start
-from ..functions.spine import fill_span
+from ..functions.calendar import month_start
+from ..operators import energy, quality
+from ..operators.days import day_states, monthly_sums
 from ..sources import feed as feed_src
 from . import changelog
 
 K = ["site_id", "measure"]
 
-# Version of the streaming state layout.  Checkpoint folders carry it, so a
-# change of the stateful logic starts from a fresh checkpoint instead of an
-# incompatible one.
-STATE_VERSION = 2
+# Version of the layout of logs and checkpoints.  Their folders carry it, so a
+# change of the logic starts afresh instead of from incompatible ones.
+STATE_VERSION = 3
 
 FEED_SCHEMA = T.StructType(
     [
@@ -48,22 +47,20 @@ CLEAN_SCHEMA = T.StructType(
         T.StructField("reading_id", T.LongType()),
     ]
 )
-MONTH_SCHEMA = T.StructType(
+# Winners also carry their month, the folder that later batches look them up in.
+WINNERS_SCHEMA = T.StructType([*CLEAN_SCHEMA, T.StructField("month", T.DateType())])
+DAYS_SCHEMA = T.StructType(
     [
         T.StructField("site_id", T.StringType()),
         T.StructField("measure", T.StringType()),
-        T.StructField("month", T.DateType()),
-        T.StructField("kwh", T.DoubleType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("phase", T.LongType()),
         T.StructField("n", T.LongType()),
-    ]
-)
-SPAN_SCHEMA = T.StructType(
-    [
-        T.StructField("site_id", T.StringType()),
-        T.StructField("measure", T.StringType()),
+        T.StructField("kwh", T.DoubleType()),
         T.StructField("first_ts", T.TimestampNTZType()),
         T.StructField("last_ts", T.TimestampNTZType()),
-        T.StructField("present", T.LongType()),
+        T.StructField("filled_am", T.LongType()),
+        T.StructField("filled_pm", T.LongType()),
     ]
 )
 
@@ -76,133 +73,65 @@ def feed_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", m
     return reader.parquet(source_dir)
 
 
-def _start(df: DataFrame, name: str, out_dir: str, mode: str, batch_fn, available_now: bool):
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
-    writer = writer.foreachBatch(batch_fn)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def _log_batches(stream: DataFrame, out_dir: str, with_days: bool, available_now: bool):
+    """Starts the one query of a feed job: it logs quarantine, winners and, if asked, day states."""
+    spark = stream.sparkSession
 
+    def log(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(feed_src.unusable(batch), batch_id, f"{out_dir}/quarantine")
+        won = feed_src.clean_feed_readings(batch).withColumn("month", month_start(F.col("ts")))
+        changelog.write_batch(won.repartition("month"), batch_id, f"{out_dir}/winners", ("month",))
+        if with_days:
+            mine = changelog.read_log(spark, f"{out_dir}/winners", WINNERS_SCHEMA).where(F.col("batch_id") == batch_id)
+            months = [r.month for r in mine.select("month").distinct().collect()]  # bounded by the calendar
+            days = day_states(_winners(spark, out_dir).where(F.col("month").isin(months)) if months else clean_feed_table(spark, out_dir).limit(0))
+            changelog.write_batch(days.select(*DAYS_SCHEMA.fieldNames()), batch_id, f"{out_dir}/days")
 
-def start_clean_feed(stream: DataFrame, out_dir: str, available_now: bool = True):
-    """Starts the two queries of the clean feed: quarantine and winners.
-
-    Quarantine appends unusable messages; winners keep, per (series, ts), the
-    smallest ``reading_id`` in a streaming aggregate (update mode) whose changed
-    rows go to the change log ``changes``.
-    """
-    quarantine = (
-        feed_src.unusable(stream)
-        .writeStream.format("parquet")
-        .option("path", f"{out_dir}/quarantine")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine")
-    )
-    quarantine = quarantine.trigger(availableNow=True) if available_now else quarantine.trigger(processingTime="1 minute")
-    winners = feed_src.usable(stream).groupBy(*K, "ts").agg(
-        F.min_by("kwh", "reading_id").alias("kwh"), F.min("reading_id").alias("reading_id")
-    )
-    changes = f"{out_dir}/changes"
-    q2 = _start(
-        winners, "winners", out_dir, "update",
-        lambda df, bid: changelog.write_batch(df.select(*CLEAN_SCHEMA.fieldNames()), bid, changes), available_now,
-    )
-    return [quarantine.start(), q2]
+    writer = stream.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/feed").foreachBatch(log)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def clean_feed_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current clean readings: one row per (series, ts) with the winning message."""
-    return changelog.current(spark, f"{out_dir}/changes", CLEAN_SCHEMA, [*K, "ts"]).select(*CLEAN_SCHEMA.fieldNames())
+def _winners(spark: SparkSession, out_dir: str) -> DataFrame:
+    log = changelog.read_log(spark, f"{out_dir}/winners", WINNERS_SCHEMA)
+    return log.groupBy(*K, "ts", "month").agg(F.min_by("kwh", "reading_id").alias("kwh"), F.min("reading_id").alias("reading_id"))
 
 
-def stream_clean_feed_readings(spark: SparkSession, source_dir: str, out_dir: str, glob: str = "*.parquet",
-                               max_files: int | None = None) -> DataFrame:
-    """Cleans the feed continuously (here: everything available now) and returns the current table."""
-    changelog.run_available(start_clean_feed(feed_stream(spark, source_dir, glob, max_files), out_dir))
-    return clean_feed_table(spark, out_dir)
+def start_clean_feed(stream: DataFrame, out_dir: str, available_now: bool = True):
+    """Starts the query of the clean feed, which logs winners and unusable messages."""
+    return _log_batches(stream, out_dir, False, available_now)
 
 
-# --- monthly energy ---------------------------------------------------------
+def start_feed_days(stream: DataFrame, out_dir: str, available_now: bool = True):
+    """Starts the query that keeps day states current, for monthly energy and completeness."""
+    return _log_batches(stream, out_dir, True, available_now)
 
-def _micros_since_epoch(ts):
-    return epoch_micros(ts)
 
+def clean_feed_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current clean readings: one row per (series, ts) with the winning message."""
+    return _winners(spark, out_dir).select(*CLEAN_SCHEMA.fieldNames())
 
-_MONTH_STATE = "ts_us array<bigint>, rid array<bigint>, kwh array<double>"
-_MONTH_OUT = "site_id string, measure string, month date, kwh double, n bigint"
 
+def feed_days_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current day states."""
+    return changelog.current(spark, f"{out_dir}/days", DAYS_SCHEMA, [*K, "day", "phase"])
 
-def _month_update(key, batches, state):
-    """Merges a batch's usable messages of one (series, month) into its winners.
 
-    State holds, per timestamp of the month, the smallest reading id seen and its
-    kWh: at most one entry per distinct timestamp of one month, so a group never
-    grows with the number of re-sends or with the series' length.
-    """
-    parts = [pdf[["ts_us", "reading_id", "kwh"]] for pdf in batches]
-    if state.exists:
-        ts_us, rid, kwh = state.get
-        parts.append(pd.DataFrame({"ts_us": list(ts_us), "reading_id": list(rid), "kwh": list(kwh)}))
-    allr = pd.concat(parts, ignore_index=True)
-    best = allr.sort_values(["ts_us", "reading_id"]).drop_duplicates("ts_us", keep="first")
-    state.update((best["ts_us"].tolist(), best["reading_id"].tolist(), best["kwh"].tolist()))
-    site_id, measure, month = key
-    yield pd.DataFrame(
-        {"site_id": [site_id], "measure": [measure], "month": [month], "kwh": [float(best["kwh"].sum())],
-         "n": [len(best)]}
-    )
+def stream_clean_feed_readings(spark: SparkSession, source_dir: str, out_dir: str, glob: str = "*.parquet",
+                               max_files: int | None = None) -> DataFrame:
+    """Cleans the feed continuously (here: everything available now) and returns the current table."""
+    changelog.run_available([start_clean_feed(feed_stream(spark, source_dir, glob, max_files), out_dir)])
+    return clean_feed_table(spark, out_dir)
 
 
 def stream_feed_monthly_energy(spark: SparkSession, source_dir: str, out_dir: str, glob: str = "*.parquet",
                                max_files: int | None = None) -> DataFrame:
-    """Keeps monthly kWh per series current while messages stream in; returns monthly MWh.
-
-    A custom stateful operator keyed by (series, month) keeps the month's winning
-    readings; each update rewrites that month's total in the change log.  The
-    span of a series and its empty months come from the logged months.
-    """
-    stream = feed_src.usable(feed_stream(spark, source_dir, glob, max_files)).select(
-        *K, month_start(F.col("ts")).alias("month"),
-        _micros_since_epoch(F.col("ts")).alias("ts_us"), "reading_id", "kwh",
-    )
-    months = stream.groupBy(*K, "month").applyInPandasWithState(
-        _month_update, _MONTH_OUT, _MONTH_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    path = f"{out_dir}/months"
-    q = _start(months, "months", out_dir, "update", lambda df, bid: changelog.write_batch(df, bid, path), True)
-    changelog.run_available([q])
-    return feed_monthly_table(spark, out_dir)
-
-
-def feed_monthly_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    sums = changelog.current(spark, f"{out_dir}/months", MONTH_SCHEMA, [*K, "month"])
-    mwh = sums.select(*K, "month", (F.col("kwh") / 1000).alias("mwh"))
-    return fill_span(mwh, K, "month", "mwh", F.expr("INTERVAL 1 MONTH"), 0.0)
-
-
-# --- completeness --------------------------------------------------------------
+    """Keeps the feed's day states current while messages stream in; returns monthly MWh."""
+    changelog.run_available([start_feed_days(feed_stream(spark, source_dir, glob, max_files), out_dir)])
+    return energy.monthly_from_sums(monthly_sums(feed_days_table(spark, out_dir)))
 
 
 def stream_feed_completeness(spark: SparkSession, source_dir: str, out_dir: str, glob: str = "*.parquet",
                              max_files: int | None = None) -> DataFrame:
-    """Keeps each series' first and last reading and count of distinct timestamps current.
-
-    Completeness depends only on which timestamps have a usable message, so a
-    streaming de-duplication on (series, ts) feeds a per-series aggregate whose
-    changed rows go to the change log; late rows extend or fill a series and
-    revise its figures.
-    """
-    stream = feed_src.usable(feed_stream(spark, source_dir, glob, max_files))
-    spans = stream.dropDuplicates([*K, "ts"]).groupBy(*K).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("present")
-    )
-    path = f"{out_dir}/spans"
-    q = _start(spans, "spans", out_dir, "update", lambda df, bid: changelog.write_batch(df, bid, path), True)
-    changelog.run_available([q])
-    return feed_completeness_table(spark, out_dir)
-
-
-def feed_completeness_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    from ..operators.quality import completeness
-
-    spans = changelog.current(spark, f"{out_dir}/spans", SPAN_SCHEMA, K)
-    expected = F.floor(micros_between(F.col("first_ts"), F.col("last_ts")) / SLOT_MICROS) + 1
-    return completeness(None, spans.withColumn("expected", expected.cast("bigint")))
+    """Keeps the feed's day states current while messages stream in; returns completeness per series."""
+    changelog.run_available([start_feed_days(feed_stream(spark, source_dir, glob, max_files), out_dir)])
+    return quality.completeness(feed_days_table(spark, out_dir))
