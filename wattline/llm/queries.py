@@ -66,7 +66,7 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in byte strings of 400 that occur elsewhere, and the digest of the rest."""
     cut = suffix_dedup.remove(suffix_dedup.repeated_spans(read_table(spark, data_dir, "documents")))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.octet_length("kept").cast("long").alias("n_kept"))
 
 
 def shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -308,8 +308,11 @@ def union(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def settle(ats: list[int], kinds: list[int], reaches: list[int], least: int) -> tuple[list[tuple[int, int]], list[tuple[int, int, int]]]:
-    """Spans of a text that certainly repeat, and where a string of ``least`` bytes may: an anchor, and the start's largest and least distance before it."""
+def settle(ats: list[int], kinds: list[int], reaches: list[int], least: int) -> tuple[list[tuple[int, int]], list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """Spans of a text that certainly repeat, and where a string of ``least`` bytes may: an anchor, and the start's largest and least distance before it.
+
+    The third list has the anchors around which such a string can lie at all, with the bytes that match to the left and to the right.
+    """
     spans, right, left = [], {}, {}
     for at, kind, reach in zip(ats, kinds, reaches, strict=True):
         if kind == RIGHT:
@@ -333,10 +336,11 @@ def settle(ats: list[int], kinds: list[int], reaches: list[int], least: int) ->
             stop = min(last + 1, begins[k]) if k < len(begins) else last + 1
             opened.append((at, at - p, at - stop + 1))
             p = stop
-    return spans, opened
+    return spans, opened, [(at, reach, right[at]) for at, reach in left.items() if reach + right[at] >= least]
 
 
 _SPANS, _OPENED = "array<struct<start:bigint,end:bigint>>", "array<struct<at:bigint,far:bigint,near:bigint>>"
+_REACHES = "array<struct<at:bigint,left:bigint,right:bigint>>"
 
 
 def _settled(least: int):
@@ -347,8 +351,9 @@ def _settled(least: int):
 
         for b in batches:
             done = [settle(*row, least) for row in zip(*(b.column(k).to_pylist() for k in range(2, 5)), strict=True)]
-            spans, opened = nested([s for s, _ in done], "start", "end"), nested([o for _, o in done], "at", "far", "near")
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), spans, opened], [*KEY, "spans", "opened"])
+            spans, opened, reaches = zip(*done, strict=True) if done else ([],) * 3
+            columns = [nested(spans, "start", "end"), nested(opened, "at", "far", "near"), nested(reaches, "at", "left", "right")]
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), *columns], [*KEY, "spans", "opened", "reaches"])
 
     return run
 
@@ -395,13 +400,18 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
     found = matches(_having(long_enough, marks), RIGHT, least)
     listed = [F.collect_list(c).alias(c) for c in ("at", "kind", "reach")]
-    settled = materialize(found.groupBy(*KEY).agg(*listed).mapInArrow(_settled(least), f"k1 long, k2 long, spans {_SPANS}, opened {_OPENED}"))
+    settled = materialize(found.groupBy(*KEY).agg(*listed).mapInArrow(_settled(least), f"k1 long, k2 long, spans {_SPANS}, opened {_OPENED}, reaches {_REACHES}"))
     ranges = materialize(settled.select(*KEY, F.inline("opened")))
+    around = materialize(settled.select(*KEY, F.inline("reaches")).join(again, [*KEY, "at"]))
 
     def whole(asked: DataFrame) -> DataFrame:
-        """Starts of repeated strings of ``least`` bytes among those ``before`` the anchors asked for and their equals."""
-        distances = asked.join(again, [*KEY, "at"]).select("core", "before").distinct()
-        starts = again.join(distances, "core").select(*KEY, (F.col("at") - F.col("before")).alias("start")).where("start >= 0")
+        """Starts of repeated strings of ``least`` bytes among those ``before`` the anchors asked for and their equals.
+
+        An anchor has an equal string at that distance only if its own matches reach as far on both sides.
+        """
+        distances = asked.join(around, [*KEY, "at"]).select("core", "before").distinct()
+        reached = (F.col("before") <= F.col("left")) & (least - F.col("before") <= F.col("right"))
+        starts = around.join(distances, "core").where(reached).select(*KEY, (F.col("at") - F.col("before")).alias("start"))
         marked = materialize(starts.groupBy(*KEY).agg(F.collect_set("start").alias("marks")))
         found = matches(_having(long_enough, marked), WHOLE, least).where(F.col("reach") >= least)
         return materialize(found.select(*KEY, F.col("at").alias("start")).distinct())
