@@ -56,8 +56,9 @@ SIDE_NAMES = re.compile(
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)>"
-    r"|<[/!?a-z][^>]*>"
+    # A tag that isn't closed ends where the next one begins, so no tag is searched twice.
+    r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^\"'<>])*+)(?:>|(?=<)|\Z)"
+    r"|<[/!?a-z][^<>]*(?:>|(?=<)|\Z)"
     r"|([^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -67,7 +68,7 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 class Block:
     __slots__ = ("linked", "main", "named", "parts", "side")
 
-    def __init__(self, side: bool, main: bool, named: tuple[int, ...] = ()):
+    def __init__(self, side: bool, main: bool, named: int = 0):
         self.parts: list[str] = []
         self.linked, self.side, self.main, self.named = 0, side, main, named
 
@@ -75,8 +76,9 @@ class Block:
 def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     """Text of each block, its linked characters, and whether it lies in a side or a main region."""
     found, now, regions, link = [], Block(False, False), [], False
-    side = main = count = 0
-    named: tuple[int, ...] = ()  # regions around that are side regions by their name only
+    side = main = 0
+    # The innermost region around that is a side region by its name only, and those around each.
+    named, around, opened = 0, [0], Counter()
     for m in _TOKEN.finditer(page):
         if m[5]:
             now.parts.append(m[5])
@@ -98,18 +100,22 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
             is_named = not is_side and tag != "header" and bool(names and SIDE_NAMES.search(names))
             is_main = tag in MAIN_TAGS
             regions.append((tag, is_side, is_main, named))
-            side, main, count = side + is_side, main + is_main, count + is_named
-            named = (*named, count) if is_named else named
-        elif closing and any(r[0] == tag for r in regions):
+            opened[tag] += 1
+            side, main = side + is_side, main + is_main
+            if is_named:
+                around.append(named)
+                named = len(around) - 1
+        elif closing and opened[tag]:
             while True:
                 name, was_side, was_main, named = regions.pop()
+                opened[name] -= 1
                 side, main = side - was_side, main - was_main
                 if name == tag:
                     break
         found.append(now)
         now = Block(side > 0, main > 0, named)
     found.append(now)
-    out, held, whole = [], Counter(), 0
+    out, held, whole = [], [0] * len(around), 0
     for b in found:
         raw = "".join(b.parts)
         text = " ".join((html.unescape(raw) if "&" in raw else raw).split())
@@ -117,9 +123,11 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
             out.append((text, b))
             if not b.side:
                 whole += len(text)
-                held.update(dict.fromkeys(b.named, len(text)))
-    small = {k for k, n in held.items() if 2 * n <= whole}
-    marked = [(text, b, not small.isdisjoint(b.named)) for text, b in out]
+                held[b.named] += len(text)
+    for k in range(len(held) - 1, 0, -1):  # inner regions come later
+        held[around[k]] += held[k] if around[k] else 0
+    # A region holds no more than those around it, so the innermost one decides.
+    marked = [(text, b, b.named > 0 and 2 * held[b.named] <= whole) for text, b in out]
     return [(text, b.linked, b.side or aside, b.main and not aside) for text, b, aside in marked]
 
 
