@@ -38,7 +38,7 @@ _NAMES = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 _NAME_WORDS = ("secret", "token", "passw", "pwd", "passphrase", "credential", "bearer", "auth", "key", "signature")
-_STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_KEY_CHAR, _RUN, LEAST_CHARS = re.compile(r"[A-Za-z0-9+/_=-]"), re.compile(r"[A-Za-z0-9+/_=-]+"), 16
 _DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 # Common identifiers and phrases of code and configuration files, most useful last.
 IDENTIFIERS = """
@@ -84,9 +84,11 @@ def find(text: str) -> list[tuple[str, int, int]]:
         reach = -1
         for name in _NAMES.finditer(text):
             # Each string that begins soon after a name, once.
-            for m in _STRING.finditer(text, max(name.end(), reach)):
-                if m.start() > name.end() + NAME_CHARS:
-                    break
+            at = max(name.end(), reach)
+            while (start := _KEY_CHAR.search(text, at, name.end() + NAME_CHARS + 1)) and (m := _RUN.match(text, start.start())):
+                at = m.end()
+                if len(m[0]) < LEAST_CHARS:
+                    continue
                 reach = m.end()
                 if _DIGIT.search(m[0]) and _LETTER.search(m[0]) and not any(a < m.end() and m.start() < b for _, a, b in known) and novelty(text, *m.span()) >= NOVELTY:
                     found.append((NOVEL, *m.span()))
