@@ -9,8 +9,8 @@ of another, and ``row_at`` finds the row of any slot without a look at the data.
 
 from __future__ import annotations
 
-import pandas as pd
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,9 +62,9 @@ def deal(rows: DataFrame, shards: int, order: list[str], seed: int = 0) -> DataF
     counted = numbered(rows.drop("row_number", "shard", "slot"), "row_number", *order)
     total = counted.count()
 
-    @F.pandas_udf("long")
-    def shuffled(number: pd.Series) -> pd.Series:
-        return pd.Series(permuted(number.to_numpy(), total, seed))
+    @F.arrow_udf("long")
+    def shuffled(number: pa.Array) -> pa.Array:
+        return pa.array(permuted(number.to_numpy(), total, seed))
 
     place = counted.withColumn("_place", shuffled("row_number"))
     return place.select("*", (F.col("_place") % shards).cast("int").alias("shard"), F.floor(F.col("_place") / shards).alias("slot")).drop("_place")
