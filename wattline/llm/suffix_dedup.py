@@ -44,6 +44,7 @@ GRAM = 8
 # Bytes of strings that a task sorts at a time, and of texts that it looks for anchors in.
 RUN_BYTES, TEXT_BYTES = 32 << 20, 4 << 20
 DIGEST = 16
+PARTS_A_TASK = 4
 RIGHT, BEFORE_LEAST, BEFORE_CORE, WHOLE = b"RLCW"
 
 KEY = ["k1", "k2"]
@@ -231,7 +232,8 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def rows() -> Iterator[tuple]:
         for b in batches:
-            yield from zip(*(c.to_pylist() for c in b.columns), strict=True)
+            for i in range(b.num_rows):  # only the runs of one part are held outside the batch
+                yield tuple(c[i].as_py() for c in b.columns)
 
     for _, runs in groupby(rows(), key=lambda r: r[0]):
         out, last, before = [], None, 0
@@ -275,7 +277,8 @@ def _strings(least: int, kind: int):
 
 def matches(marked: DataFrame, kind: int, least: int) -> DataFrame:
     """For each of the positions ``marks`` in ``_text``, the longest prefix that its strings share with those of another position."""
-    parts = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A task merges its parts one after the other, so smaller ones need less memory.
+    parts = PARTS_A_TASK * int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     strings = _strings(least, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
