@@ -54,7 +54,8 @@ def test_refresh_equals_full_build(spark, feed, tmp_path):
 
     after = files(step / "readings")
     kept = {p for p in before if after.get(p) == before[p]}
-    assert {p.parts[0] for p in after.keys() - kept} == {"month=2026-02-01"} and len(kept) == len(before) - 1
+    assert {p.parts[0] for p in after.keys() - kept} == {"month=2026-02-01"}
+    assert kept == {p for p in before if p.parts[0] != "month=2026-02-01"}
 
     refresh.build(spark, feed, str(whole), AS_OF)
     for name in refresh.SERIES_TABLES:

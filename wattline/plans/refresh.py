@@ -33,8 +33,11 @@ def _part() -> Column:
 
 
 def _replace(table: DataFrame, path: str, by: str) -> None:
-    """Writes ``table`` in place of the stored rows with the same values of ``by``; others stay."""
-    table.repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    """Writes ``table`` in place of the stored rows with the same values of ``by``; others stay.
+
+    A month or part of a large fleet is spread over many tasks by site.
+    """
+    table.repartition(by, "site_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
 
 
 def _clean(messages: DataFrame) -> DataFrame:
