@@ -17,7 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.llm.bpe import encoder
+from wattline.llm.word_ranks import RankEncoder, word_ranks
+from wattline.llm.worker_memory import keep
 from wattline.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -28,10 +29,10 @@ BATCH_BYTES = 8 << 20
 
 def _encoded(docs: DataFrame, source: str, end_id: int) -> DataFrame:
     """``_id``, its compressed ``ids``, their number, the partition, and the tokens before it there."""
-    shared = docs.sparkSession.sparkContext.broadcast(source)
+    shared = docs.sparkSession.sparkContext.broadcast((source, word_ranks(source)))  # one vocabulary file of a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        enc, part, before = encoder(shared.value), TaskContext.get().partitionId(), 0
+        enc, part, before = keep(("ranks", source), lambda: RankEncoder(*shared.value)), TaskContext.get().partitionId(), 0
         end, pack = end_id.to_bytes(4, "little"), zstandard.ZstdCompressor(level=1).compress
         for b in batches:
             counts, packed = [], []
