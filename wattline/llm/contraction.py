@@ -56,21 +56,30 @@ def subtree_sums(tree: DataFrame, node: str, parent: str, values: Sequence[str])
 
 
 def _round(alive: DataFrame, leaf: Column, own: list[str], skipped: list[str]) -> DataFrame:
-    """The nodes that remain; those whose parent was skipped say which and what it holds without them."""
-    # Rake.  What a node hands up is its own sum and those of the nodes skipped above it.
-    handed = [F.sum(F.when(leaf, F.col(o) + F.col(s)).otherwise(0)).alias(f"{o}_handed") for o, s in zip(own, skipped, strict=True)]
-    gains = alive.where(F.col("_up").isNotNull()).groupBy(F.col("_up").alias("_of")).agg(*handed, F.count_if(~leaf).alias("_left"), F.min(F.when(~leaf, F.col("_id"))).alias("_only"))
-    inner = alive.where(~leaf).join(gains, F.col("_id") == F.col("_of"), "left")
-    raked = materialize(inner.select("_id", "_up", *[(F.col(o) + F.coalesce(f"{o}_handed", F.lit(0))).alias(o) for o in own], *skipped, F.coalesce("_left", F.lit(0)).alias("_kids"), "_only"))
-
-    # Compress.
-    def dice(name: str) -> Column:
-        return F.xxhash64(name)
-
-    goes = F.col("_up").isNotNull() & (F.col("_kids") == 1) & (dice("_id") < dice("_up")) & (dice("_id") < dice("_only"))
-    gone = raked.where(goes).select(F.col("_only").alias("_child"), F.col("_id").alias("_gone"), F.col("_up").alias("_above"), *[F.col(c).alias(f"{c}_gone") for c in own + skipped])
-    stay = raked.where(~goes | F.col("_up").isNull()).join(gone, F.col("_id") == F.col("_child"), "left")
-    heir = F.col("_gone").isNotNull()
-    passed = [F.when(heir, F.col(s) + F.col(f"{o}_gone") + F.col(f"{s}_gone")).otherwise(F.col(s)).alias(s) for o, s in zip(own, skipped, strict=True)]
-    without_child = [(F.col(f"{o}_gone") + F.col(s)).alias(f"_gone{o}") for o, s in zip(own, skipped, strict=True)]
-    return materialize(stay.select("_id", F.when(heir, F.col("_above")).otherwise(F.col("_up")).alias("_up"), *own, *passed, "_kids", "_gone", *without_child))
+    """The nodes that remain; those whose parent was skipped say which and what it holds without them.
+
+    Nodes send each other rows that are added up by receiver: two shuffles and no join.
+    """
+    pairs = list(zip(own, skipped, strict=True))
+    none, zero = F.when(F.lit(False), F.col("_id")), F.lit(0).cast("long")
+
+    # Rake.  What a leaf hands up is its own sum and those of the nodes skipped above it.
+    stays = F.struct(F.col("_id").alias("to"), F.col("_up").alias("up"), *own, *skipped, zero.alias("left"), none.alias("only"))
+    handed = [F.when(leaf, F.col(o) + F.col(s)).otherwise(zero).alias(o) for o, s in pairs]
+    left, only = F.when(leaf, zero).otherwise(1).alias("left"), F.when(~leaf, F.col("_id")).alias("only")
+    to_parent = F.struct(F.col("_up").alias("to"), none.alias("up"), *handed, *[zero.alias(s) for s in skipped], left, only)
+    sent = F.when(leaf, F.array(to_parent)).when(F.col("_up").isNull(), F.array(stays)).otherwise(F.array(stays, to_parent))
+    sums = [F.sum(c).alias(c) for c in (*own, *skipped, "left")]
+    raked = alive.select(F.inline(sent)).groupBy("to").agg(F.max("up").alias("up"), *sums, F.min("only").alias("only"))
+
+    # Compress.  A node that goes sends all it has to its only child.
+    goes = F.col("up").isNotNull() & (F.col("left") == 1) & (F.xxhash64("to") < F.xxhash64("up")) & (F.xxhash64("to") < F.xxhash64("only"))
+    goes = F.coalesce(goes, F.lit(False))
+    ids = [F.when(goes, F.col("only")).otherwise(F.col("to")).alias("_id"), F.when(~goes, F.col("up")).alias("_up"), F.when(goes, F.col("up")).alias("above"), F.when(goes, F.col("to")).alias("_gone")]
+    kept = [F.when(goes, zero).otherwise(F.col(c)).alias(c) for c in (*own, *skipped, "left")]
+    given = [F.when(goes, F.col(c)).otherwise(zero).alias(f"{c}_given") for c in (*own, *skipped)]
+    sums = [F.sum(c).alias(c) for c in (*own, *skipped, "left", *[f"{c}_given" for c in (*own, *skipped)])]
+    met = raked.select(*ids, *kept, *given).groupBy("_id").agg(*[F.max(c).alias(c) for c in ("_up", "above", "_gone")], *sums)
+    passed = [(F.col(s) + F.col(f"{o}_given") + F.col(f"{s}_given")).alias(s) for o, s in pairs]
+    without_child = [(F.col(f"{o}_given") + F.col(s)).alias(f"_gone{o}") for o, s in pairs]
+    return materialize(met.select("_id", F.coalesce("above", "_up").alias("_up"), *own, *passed, F.col("left").alias("_kids"), "_gone", *without_child))
