@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import tables
-from .operators import audit, energy, fleet, profiles, quality, solar
+from .operators import audit, buildings, energy, fleet, pages, profiles, quality, solar
 from .operators.days import day_states, monthly_sums
 from .plans import build, ingest, refresh
 from .session import job_dir, materialize
@@ -51,9 +51,9 @@ def _stored_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(_days(spark, data_dir))
 
 
-def _shared_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean readings computed once, for queries that use them in several branches."""
-    return materialize(_readings(spark, data_dir))
+def _stored_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sums computed once, for queries that use them in several branches."""
+    return materialize(monthly_sums(_days(spark, data_dir)))
 
 
 def slice_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,9 +348,9 @@ def align_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per production series: irradiance months of its location without production."""
-    r = _shared_readings(spark, data_dir)
-    nullable = energy.monthly_energy_nullable(r, FIRST_YEAR, LAST_YEAR)
-    return solar.missing_months(r.select("site_id", "measure"), nullable, _sites(spark, data_dir),
+    sums = _stored_sums(spark, data_dir)
+    nullable = energy.nullable_from_sums(sums, FIRST_YEAR, LAST_YEAR)
+    return solar.missing_months(sums.select("site_id", "measure"), nullable, _sites(spark, data_dir),
                                 monthly_irradiance(spark, data_dir))
 
 
@@ -365,11 +365,11 @@ def year_overlay_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fits(spark, data_dir):
-    r = _shared_readings(spark, data_dir)
+    sums = _stored_sums(spark, data_dir)
     sites = _sites(spark, data_dir)
-    nullable = energy.monthly_energy_nullable(r, FIRST_YEAR, LAST_YEAR)
+    nullable = energy.nullable_from_sums(sums, FIRST_YEAR, LAST_YEAR)
     aligned = solar.align_monthly(nullable, sites, monthly_irradiance(spark, data_dir))
-    series = solar.production_series(r.select("site_id", "measure"), sites)
+    series = solar.production_series(sums.select("site_id", "measure"), sites)
     return aligned, solar.irradiance_regression(aligned, nullable, series)
 
 
@@ -392,10 +392,48 @@ def production_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def irradiance_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The irradiance study: stores its tables and returns one fit per series."""
     out = job_dir(spark, "irradiance_study", data_dir)
-    return build.irradiance_study(spark, _shared_readings(spark, data_dir), _sites(spark, data_dir),
+    return build.irradiance_study(spark, _by_day(spark, data_dir), _sites(spark, data_dir),
                                   _hourly_irradiance(spark, data_dir), out, FIRST_YEAR, LAST_YEAR)
 
 
+def irradiance_study_from_exports(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The irradiance study on the production export files themselves; ``strict`` stops when one is missing."""
+    out = job_dir(spark, "irradiance_study_from_exports", data_dir)
+    return build.irradiance_study_from_exports(spark, _sites(spark, data_dir), _lines(spark, data_dir),
+                                               _hourly_irradiance(spark, data_dir), out, FIRST_YEAR, LAST_YEAR, strict)
+
+
+# --- buildings and the pages of sites ----------------------------------------------
+
+
+def _merged(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Readings of each series from its export file, else from the feed, stored for ``job``."""
+    files = materialize(exports.export_readings(_sites(spark, data_dir), _lines(spark, data_dir)))
+    return ingest.merge_readings(spark, files, _readings(spark, data_dir), job_dir(spark, job, data_dir)).drop("source")
+
+
+def self_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Solar energy made, fed to the grid and used on site, per building and month."""
+    return buildings.self_consumption(_merged(spark, data_dir, "self_consumption"), _sites(spark, data_dir))
+
+
+def members_annual_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production and share used on site per building and year, with the change against the year before."""
+    return buildings.members_annual_report(_merged(spark, data_dir, "members_annual_report"), _sites(spark, data_dir))
+
+
+def installation_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key figures of every site's page."""
+    return pages.installation_page_rows(_merged(spark, data_dir, "installation_page_rows"), _sites(spark, data_dir), AS_OF)
+
+
+def site_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the charts on the sites' pages; stores one JSON document per site."""
+    out = job_dir(spark, "site_chart_data", data_dir)
+    rows = pages.site_chart_data(_merged(spark, data_dir, "site_chart_data"), _sites(spark, data_dir), AS_OF)
+    return build.site_pages(spark, rows, out)
+
+
 # --- fleet -----------------------------------------------------------------------
 
 

@@ -76,10 +76,13 @@ def monthly_energy_nullable(readings: DataFrame, first_year: int, last_year: int
     The span is taken after the year filter, so a series with no reading in range
     gives no row.
     """
-    sums = monthly_sums(slice_years(readings, first_year, last_year)).select(
-        *K, "month", (F.col("kwh") / 1000).alias("mwh")
-    )
-    return _spanned_months(sums, K, "mwh", None)
+    return nullable_from_sums(monthly_sums(slice_years(readings, first_year, last_year)), first_year, last_year)
+
+
+def nullable_from_sums(sums: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """:func:`monthly_energy_nullable` from monthly kWh sums, also of other years."""
+    inside = sums.where(F.year("month").between(first_year, last_year))
+    return _spanned_months(inside.select(*K, "month", (F.col("kwh") / 1000).alias("mwh")), K, "mwh", None)
 
 
 def annual_from_monthly(sums: DataFrame, keys=K) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import energy, fleet, profiles, quality, solar
+from ..operators import energy, fleet, pages, profiles, quality, solar
 from ..operators.days import day_states, monthly_sums
 from ..sources import sinks
 from ..sources.catalog import K, series_catalog
@@ -83,6 +83,15 @@ def chart_tables(
     }
 
 
+def site_pages(spark: SparkSession, chart_rows: DataFrame, out_dir: str) -> DataFrame:
+    """Stores the chart rows and, in ``pages``, a folder per site with one JSON document of its charts."""
+    sinks.write_table(chart_rows, f"{out_dir}/chart_rows")
+    stored = spark.read.schema(chart_rows.schema).parquet(f"{out_dir}/chart_rows")
+    documents = pages.site_documents(stored).repartition("site_id")
+    documents.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("site_id").json(f"{out_dir}/pages")
+    return stored
+
+
 def run_charts_only(
     spark: SparkSession, readings: DataFrame, sites: DataFrame, hourly_irr: DataFrame, out_dir: str, as_of: dt.date
 ) -> DataFrame:
@@ -188,15 +197,17 @@ def irradiance_study(
 
     Stores monthly irradiance, the monthly climatology, the sparse year overlays,
     aligned months, missing-month counts and the 100-point fitted lines; returns
-    one fit row per series.
+    one fit row per series.  The readings are read once, for their monthly sums.
     """
     monthly_irr = solar.monthly_irradiance(hourly_irr)
     sinks.write_table(monthly_irr, f"{out_dir}/monthly_irradiance")
     monthly_irr = spark.read.parquet(f"{out_dir}/monthly_irradiance")
-    nullable = energy.monthly_energy_nullable(readings, first_year, last_year)
+    sinks.write_table(monthly_sums(day_states(readings)), f"{out_dir}/monthly_sums")
+    sums = spark.read.parquet(f"{out_dir}/monthly_sums")
+    nullable = energy.nullable_from_sums(sums, first_year, last_year)
     sinks.write_table(nullable, f"{out_dir}/monthly_production")
     nullable = spark.read.parquet(f"{out_dir}/monthly_production")
-    series_list = readings.select(*K).distinct()
+    series_list = sums.select(*K).distinct()
     sinks.write_table(solar.monthly_climatology(nullable, monthly_irr), f"{out_dir}/monthly_climatology")
     sinks.write_table(energy.year_overlay_sparse(nullable, monthly_irr), f"{out_dir}/year_overlay_sparse")
     aligned = solar.align_monthly(nullable, sites, monthly_irr)
@@ -209,3 +220,57 @@ def irradiance_study(
     fits = spark.read.parquet(f"{out_dir}/fits")
     sinks.write_table(solar.regression_line(fits), f"{out_dir}/fit_lines")
     return fits.drop("x_min", "x_max")
+
+
+class MissingFiles(RuntimeError):
+    """Sites whose production export file has not landed."""
+
+    def __init__(self, sites: list[str]):
+        super().__init__(f"no production export file for: {', '.join(sites)}")
+        self.sites = sites
+
+
+def irradiance_study_from_exports(
+    spark: SparkSession,
+    sites: DataFrame,
+    lines: DataFrame,
+    hourly_irr: DataFrame,
+    out_dir: str,
+    first_year: int,
+    last_year: int,
+    strict: bool = False,
+) -> DataFrame:
+    """The irradiance study of every site that has a location and names a production file, from those files.
+
+    One row per site: its file, months spanned and their total, irradiance months of the study's years
+    without production, and the fit.  Sites without a file or readings have zeros and no fit; if
+    ``strict``, a missing file raises :class:`MissingFiles` with all such sites, before anything is written.
+    """
+    from ..sources import exports
+
+    located = sites.where(F.col("location_id").isNotNull()).select("site_id", "location_id").distinct()
+    resolved = exports.resolved_files(sites, lines).where(F.col("measure") == "production")
+    wanted = located.join(resolved.select("site_id", "measure", "file_name", "found"), "site_id")
+    if strict:
+        missing = [r.site_id for r in wanted.where(~F.col("found")).select("site_id").distinct().orderBy("site_id").collect()]
+        if missing:
+            raise MissingFiles(missing)
+
+    readings = exports.dedupe_readings(exports.parsed_lines(exports.read_load_curves(lines, resolved)))
+    sinks.write_table(monthly_sums(day_states(energy.slice_years(readings, first_year, last_year))), f"{out_dir}/monthly_sums")
+    nullable = energy.nullable_from_sums(spark.read.parquet(f"{out_dir}/monthly_sums"), first_year, last_year)
+    irradiance = solar.monthly_irradiance(hourly_irr).where(F.year("month").between(first_year, last_year))
+    series = wanted.select("site_id", "location_id").distinct()
+    fits = solar.irradiance_regression(solar.align_monthly(nullable, sites, irradiance), nullable, series)
+    absent = solar.missing_months(wanted.select("site_id", "measure"), nullable, sites, irradiance)
+    totals = nullable.groupBy("site_id").agg(F.count("*").alias("months"), F.sum("mwh").alias("total_mwh"))
+    study = (
+        wanted.select("site_id", "file_name")
+        .join(fits, "site_id")
+        .join(totals, "site_id", "left")
+        .join(absent.select("site_id", F.col("missing").alias("missing_months")), "site_id", "left")
+        .fillna(0, ["months", "total_mwh", "missing_months"])
+        .select("site_id", "location_id", "file_name", "months", "total_mwh", "missing_months", "n", "slope", "intercept", "r2", "months_excluded")
+    )
+    sinks.write_table(study, f"{out_dir}/study")
+    return spark.read.schema(study.schema).parquet(f"{out_dir}/study")
