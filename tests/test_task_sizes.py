@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattline import session
 from wattline.sources import feed as feed_src
+from wattline.streaming import exports as stream_exports
 from wattline.streaming import feed as stream_feed
 
 ROWS = 40_000
@@ -29,3 +30,14 @@ def largest_task(df):
 
 def test_days_are_dealt_to_more_tasks_when_the_feed_grows(feed):
     assert largest_task(feed_src.readings_by_day(feed)) < ROWS / 10
+
+
+def test_streamed_export_lines_are_dealt_by_series_and_day(spark, feed, tmp_path):
+    """Made-up export files of two meters."""
+    sites = spark.createDataFrame([("a", 1, {"production": "id-1"}), ("b", 2, {"production": "id-2"})], "site_id string, site_order int, files map<string,string>")
+    when = F.timestamp_add("MINUTE", F.floor(F.col("id") / 2) * 15, F.lit("2024-01-01").cast("timestamp"))
+    line = F.concat(F.lit("x;x;x;"), F.date_format(when, "dd.MM.yyyy;HH:mm:ss"), F.lit(";x;x;x;x;0,5"))
+    lines = spark.range(ROWS).select(F.concat(F.lit("id-"), F.col("id") % 2 + 1, F.lit(".csv")).alias("file_name"), (F.col("id") + 2).alias("line_no"), line.alias("line"))
+    lines.write.parquet(f"{tmp_path}/lines")
+    table = stream_exports.stream_ingest_export_files(spark, sites, f"{tmp_path}/lines", f"{tmp_path}/out")
+    assert table.count() == ROWS and largest_task(table) < ROWS / 10

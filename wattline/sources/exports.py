@@ -98,16 +98,18 @@ def _valid() -> F.Column:
     return F.col("ts").isNotNull() & F.col("kwh").isNotNull()
 
 
-def dedupe_readings(lines: DataFrame) -> DataFrame:
+def dedupe_readings(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One reading per series and timestamp: the valid line with the smallest line number.
 
     The second pass of the repeated autumn hour and blocks re-sent later in a file
     are dropped whatever their values.  ``lines`` are parsed lines, valid or not:
     validity is folded into the aggregate (a filter on its output cannot be
     pushed back under the parse), so each line is parsed exactly once.  A hash
-    aggregate with map-side combine, spread over (series, timestamp).
+    aggregate with map-side combine, spread over (series, timestamp).  Lines already placed
+    by series and the columns ``by``, which follow from ``ts`` or the series, stay where
+    they are and keep these columns.
     """
-    return first_lines(lines, (*K, "ts")).drop("line_no")
+    return first_lines(lines, (*K, *by, "ts")).drop("line_no")
 
 
 def first_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,15 +20,22 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
+def by_series_year(df: DataFrame, *tasks: int) -> DataFrame:
+    """Rows with their ``year``, all of a series and year in one task, as :func:`write_readings` needs them.
+
+    One series-year has at most ~35k quarter hours, and a large series still spreads its
+    years over many tasks.  ``tasks`` is their number, else Spark's own.
+    """
+    return df.withColumn("year", F.year("ts")).repartition(*tasks, "measure", "year", "site_id")
+
+
 def write_readings(df: DataFrame, path: str) -> None:
     """Readings partitioned by measure and year, sorted by series and time within files.
 
-    Rows are hash-distributed on (measure, year, site_id): one series-year stays in
-    one task (at most ~35k quarter hours), while a large series still spreads its
-    years over many tasks.
+    Those that have a ``year`` come from :func:`by_series_year` and stay in their tasks.
     """
-    out = df.withColumn("year", F.year("ts"))
-    out = out.repartition("measure", "year", "site_id").sortWithinPartitions("measure", "year", "site_id", "ts")
+    placed = df if "year" in df.columns else by_series_year(df)
+    out = placed.sortWithinPartitions("measure", "year", "site_id", "ts")
     out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("measure", "year").parquet(path)
 
 

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources import exports
+from ..session import task_count
+from ..sources import exports, sinks
 from ..sources.catalog import K, file_matches, is_csv_name
 from . import changelog
 
@@ -66,10 +67,9 @@ def _ingest_batch(spark: SparkSession, catalog: DataFrame, out_dir: str, batch:
     winners = winners.select(*K, "file_name")
     changelog.write_batch(winners, batch_id, f"{out_dir}/resolution")
     resolved = spark.read.schema(RESOLUTION_SCHEMA).parquet(f"{out_dir}/resolution/batch_id={batch_id}").withColumn("found", F.lit(True))
-    parsed = exports.parsed_lines(exports.read_load_curves(batch, resolved))
-    readings = exports.first_lines(parsed, (*K, "file_name", "ts"))
-    out = readings.withColumn("year", F.year("ts"))
-    changelog.write_batch(out, batch_id, f"{out_dir}/readings", ("measure", "year"))
+    valid = exports.clean_readings(exports.read_load_curves(batch, resolved))
+    readings = exports.first_lines(sinks.by_series_year(valid, task_count(batch)), (*K, "file_name", "year", "ts"))
+    changelog.write_batch(readings, batch_id, f"{out_dir}/readings", ("measure", "year"))
 
 
 def stream_ingest_export_files(
@@ -98,4 +98,5 @@ def current_export_readings(spark: SparkSession, out_dir: str) -> DataFrame:
     best = res.groupBy(*K).agg(F.min("file_name").alias("file_name"))
     log = changelog.read_log(spark, f"{out_dir}/readings", READINGS_SCHEMA)
     # The lines of one file may have come in several batches.
-    return log.join(best, [*K, "file_name"]).groupBy(*K, "ts").agg(F.min_by("kwh", "line_no").alias("kwh"))
+    days = log.join(best, [*K, "file_name"]).withColumn("day", F.to_date("ts")).repartition(task_count(log), *K, "day")
+    return days.groupBy(*K, "day", "ts").agg(F.min_by("kwh", "line_no").alias("kwh")).drop("day")
