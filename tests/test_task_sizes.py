@@ -32,6 +32,14 @@ def test_days_are_dealt_to_more_tasks_when_the_feed_grows(feed):
     assert largest_task(feed_src.readings_by_day(feed)) < ROWS / 10
 
 
+def test_streamed_winners_of_one_month_come_from_several_tasks(spark, feed, tmp_path):
+    feed.write.parquet(f"{tmp_path}/feed")
+    table = stream_feed.stream_clean_feed_readings(spark, f"{tmp_path}/feed", f"{tmp_path}/out")
+    assert table.count() == ROWS and largest_task(table) < ROWS / 10
+    written = spark.read.parquet(f"{tmp_path}/out/winners").groupBy(F.input_file_name()).count()
+    assert written.agg(F.max("count")).first()[0] < ROWS / 4
+
+
 def test_streamed_export_lines_are_dealt_by_series_and_day(spark, feed, tmp_path):
     """Made-up export files of two meters."""
     sites = spark.createDataFrame([("a", 1, {"production": "id-1"}), ("b", 2, {"production": "id-2"})], "site_id string, site_order int, files map<string,string>")

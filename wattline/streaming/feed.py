@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ..functions.calendar import month_start
 from ..operators import energy, quality
 from ..operators.days import day_states, monthly_sums
+from ..session import TASK_ROWS, task_count
 from ..sources import feed as feed_src
 from . import changelog
 
@@ -79,21 +80,31 @@ def _log_batches(stream: DataFrame, out_dir: str, with_days: bool, available_now
 
     def log(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(feed_src.unusable(batch), batch_id, f"{out_dir}/quarantine")
-        won = feed_src.clean_feed_readings(batch).withColumn("month", month_start(F.col("ts")))
-        changelog.write_batch(won.repartition("month"), batch_id, f"{out_dir}/winners", ("month",))
+        won = feed_src.clean_feed_readings(_by_month(batch), ("month", "part")).drop("part")
+        changelog.write_batch(won, batch_id, f"{out_dir}/winners", ("month",))
         if with_days:
-            mine = changelog.read_log(spark, f"{out_dir}/winners", WINNERS_SCHEMA).where(F.col("batch_id") == batch_id)
-            months = [r.month for r in mine.select("month").distinct().collect()]  # bounded by the calendar
-            days = day_states(_winners(spark, out_dir).where(F.col("month").isin(months)) if months else clean_feed_table(spark, out_dir).limit(0))
+            log = changelog.read_log(spark, f"{out_dir}/winners", WINNERS_SCHEMA)
+            mine = log.where(F.col("batch_id") == batch_id).select("month").distinct()
+            months = [r.month for r in mine.collect()]  # bounded by the calendar
+            days = day_states(_winners(log.where(F.col("month").isin(months) if months else F.lit(False))))
             changelog.write_batch(days.select(*DAYS_SCHEMA.fieldNames()), batch_id, f"{out_dir}/days")
 
     writer = stream.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/feed").foreachBatch(log)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def _winners(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = changelog.read_log(spark, f"{out_dir}/winners", WINNERS_SCHEMA)
-    return log.groupBy(*K, "ts", "month").agg(F.min_by("kwh", "reading_id").alias("kwh"), F.min("reading_id").alias("reading_id"))
+def _by_month(messages: DataFrame) -> DataFrame:
+    """Usable messages with their month; a large month is split by series and day over several tasks."""
+    rows = feed_src.usable(messages).withColumn("month", month_start(F.col("ts")))
+    largest = rows.groupBy("month").count().agg(F.max("count")).first()[0] or 0
+    part = F.pmod(F.hash(*K, F.to_date("ts")), F.lit(largest // TASK_ROWS + 1))
+    return rows.withColumn("part", part).repartition(task_count(messages), "month", "part")
+
+
+def _winners(log: DataFrame) -> DataFrame:
+    """The winner of each series and timestamp among those that batches logged, with its ``day``."""
+    days = log.withColumn("day", F.to_date("ts")).repartition(task_count(log), *K, "day")
+    return days.groupBy(*K, "day", "ts").agg(F.min_by("kwh", "reading_id").alias("kwh"), F.min("reading_id").alias("reading_id"))
 
 
 def start_clean_feed(stream: DataFrame, out_dir: str, available_now: bool = True):
@@ -108,7 +119,7 @@ def start_feed_days(stream: DataFrame, out_dir: str, available_now: bool = True)
 
 def clean_feed_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current clean readings: one row per (series, ts) with the winning message."""
-    return _winners(spark, out_dir).select(*CLEAN_SCHEMA.fieldNames())
+    return _winners(changelog.read_log(spark, f"{out_dir}/winners", WINNERS_SCHEMA)).select(*CLEAN_SCHEMA.fieldNames())
 
 
 def feed_days_table(spark: SparkSession, out_dir: str) -> DataFrame:
