@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattline import session
 from wattline.sources import feed as feed_src
+from wattline.sources import sinks
 from wattline.streaming import exports as stream_exports
 from wattline.streaming import feed as stream_feed
 
@@ -49,3 +50,9 @@ def test_streamed_export_lines_are_dealt_by_series_and_day(spark, feed, tmp_path
     lines.write.parquet(f"{tmp_path}/lines")
     table = stream_exports.stream_ingest_export_files(spark, sites, f"{tmp_path}/lines", f"{tmp_path}/out")
     assert table.count() == ROWS and largest_task(table) < ROWS / 10
+
+
+def test_placed_readings_are_not_moved_again(feed):
+    placed = feed_src.clean_feed_readings(sinks.by_series_year(feed_src.usable(feed), 8), ("year",))
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and placed.count() == ROWS

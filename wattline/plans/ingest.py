@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import task_count
 from ..sources import exports, feed as feed_src, irradiance, sinks
 from ..sources.catalog import K
 
@@ -21,7 +22,8 @@ def ingest_load_curves(spark: SparkSession, sites: DataFrame, lines: DataFrame,
     """
     resolved = exports.resolved_files(sites, lines)
     sinks.write_table(resolved.where(~F.col("found")).select(*K, "file_id"), f"{out_dir}/missing_files")
-    readings = exports.dedupe_readings(exports.parsed_lines(exports.read_load_curves(lines, resolved)))
+    valid = exports.clean_readings(exports.read_load_curves(lines, resolved))
+    readings = exports.dedupe_readings(sinks.by_series_year(valid, task_count(lines)), ("year",))
     sinks.write_readings(readings, f"{out_dir}/readings")
     return sinks.read_readings(spark, f"{out_dir}/readings")
 
@@ -35,7 +37,8 @@ def clean_feed_readings(spark: SparkSession, feed: DataFrame, sites: DataFrame,
     """
     sinks.write_table(feed_src.unusable(feed), f"{out_dir}/quarantine")
     sinks.write_table(feed_src.unknown_sites(feed, sites), f"{out_dir}/unknown_sites")
-    sinks.write_readings(feed_src.clean_feed_readings(feed), f"{out_dir}/readings")
+    placed = sinks.by_series_year(feed_src.usable(feed), task_count(feed))
+    sinks.write_readings(feed_src.clean_feed_readings(placed, ("year",)), f"{out_dir}/readings")
     return sinks.read_readings(spark, f"{out_dir}/readings", ("site_id", "measure", "ts", "kwh", "reading_id"))
 
 
