@@ -1,9 +1,13 @@
 """The rows of a task stay bounded when tables grow, and readings are moved once on their way to storage."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from wattline import session
+from wattline.operators import profiles
+from wattline.plans import build
 from wattline.sources import feed as feed_src
 from wattline.sources import sinks
 from wattline.streaming import exports as stream_exports
@@ -56,3 +60,15 @@ def test_placed_readings_are_not_moved_again(feed):
     placed = feed_src.clean_feed_readings(sinks.by_series_year(feed_src.usable(feed), 8), ("year",))
     plan = placed._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and placed.count() == ROWS
+
+
+def test_charts_use_the_stored_profiles(spark, feed, tmp_path, monkeypatch):
+    calls = []
+    for name in ("heatmap", "typical_day"):
+        monkeypatch.setattr(profiles, name, lambda *a, f=getattr(profiles, name), name=name: calls.append(name) or f(*a))
+    sites = spark.createDataFrame([("s1", "S", dt.date(2026, 1, 1), 1, "L", {"production": "id"})], "site_id string, site_name string, online_since date, site_order int, location_id string, files map<string,string>")
+    hourly = spark.createDataFrame([("L", dt.datetime(2026, 3, 1), 1.0, 0.001)], "location_id string, ts timestamp_ntz, irr_wm2 double, kwh_m2 double")
+    readings = feed_src.readings(feed.where("site_id in ('s1', 's2')"))
+    status = build.run_charts_only(spark, readings, sites, hourly, str(tmp_path), dt.date(2026, 7, 1))
+    assert status.where("status <> 'ok'").count() == 0 and sorted(calls) == ["heatmap", "typical_day"]
+    assert spark.read.parquet(f"{tmp_path}/heatmap_chart").exceptAll(spark.read.parquet(f"{tmp_path}/heatmap")).count() == 0

@@ -108,8 +108,12 @@ def heatmap(readings: DataFrame, as_of: dt.date, years: DataFrame | None = None)
     Days without readings are absent; hours without readings on a present day are
     NULL.  Without given ``years`` the heatmap year is chosen by windows over the
     rows per day that hold the cells, by the rule of :func:`heatmap_year_from_monthly`,
-    so the readings are scanned once and nothing is joined.
+    so the readings are scanned once and nothing is joined.  With them, only readings
+    of the shown year are aggregated; there is one row per series.
     """
+    if years is not None:
+        shown = F.broadcast(years.select(*K, F.col("year").alias("shown")))
+        readings = readings.join(shown, K).where(F.year("ts") == F.col("shown"))
     days = _day_cells(readings)
     if years is None:
         # Both windows find their rows together: a series has one row per day.
@@ -118,7 +122,7 @@ def heatmap(readings: DataFrame, as_of: dt.date, years: DataFrame | None = None)
         latest = [F.max(F.when(positive & (y < as_of.year), y)), F.max(F.when(positive, y)), F.max(y)]
         chosen = together.withColumn("shown", F.coalesce(*[m.over(series) for m in latest])).where(y == F.col("shown"))
     else:
-        chosen = days.join(years, [*K, "year"])
+        chosen = days
     return chosen.select(*K, "year", "day_of_year", F.posexplode("cells").alias("hour", "kwh")).select(
         *K, "year", "day_of_year", F.col("hour").cast("int").alias("hour"), "kwh"
     )

@@ -65,20 +65,22 @@ def build_aggregates(
 
 
 def chart_tables(
-    readings: DataFrame, days: DataFrame, sites: DataFrame, hourly_irr: DataFrame, as_of: dt.date
+    made: Callable[[str], DataFrame], days: DataFrame, sites: DataFrame, hourly_irr: DataFrame, as_of: dt.date
 ) -> dict[str, Callable[[], DataFrame]]:
-    """The chart tables: annual overview rows, year overlays, profiles, heatmaps, timeline."""
+    """The chart tables: annual overview rows, year overlays, profiles, heatmaps, timeline.
+
+    ``made`` gives an aggregate table by its name, so that profiles are not computed again.
+    """
     sums = monthly_sums(days)
-    years = profiles.heatmap_year_from_monthly(sums, as_of)
     return {
         "annual_overview_chart_data": lambda: fleet.annual_overview_chart_data(
             fleet.annual_overview(days, sums), quality.detect_gaps(days), sites,
             solar.annual_irradiance(hourly_irr), as_of,
         ),
         "year_overlay": lambda: energy.year_overlay(energy.monthly_from_sums(sums)),
-        "typical_day_chart": lambda: profiles.typical_day(readings),
-        "heatmap_chart": lambda: profiles.heatmap(readings, as_of, years),
-        "heatmap_scale": lambda: profiles.heatmap_scale(profiles.heatmap(readings, as_of, years)),
+        "typical_day_chart": lambda: made("typical_day"),
+        "heatmap_chart": lambda: made("heatmap"),
+        "heatmap_scale": lambda: profiles.heatmap_scale(made("heatmap")),
         "installation_timeline": lambda: fleet.installation_timeline(sites, as_of),
     }
 
@@ -102,8 +104,13 @@ def run_charts_only(
     """
     status = []
     days = _stored_days(spark, readings, out_dir)
-    stages = [("aggregate", _aggregate_tables(readings, days, hourly_irr, as_of)),
-              ("charts", chart_tables(readings, days, sites, hourly_irr, as_of))]
+    aggregates = _aggregate_tables(readings, days, hourly_irr, as_of)
+
+    def made(name: str) -> DataFrame:
+        stored = ("aggregate", name, "ok", None) in status
+        return spark.read.parquet(f"{out_dir}/{name}") if stored else aggregates[name]()
+
+    stages = [("aggregate", aggregates), ("charts", chart_tables(made, days, sites, hourly_irr, as_of))]
     for stage, tables in stages:
         for name, make in tables.items():
             try:
@@ -153,8 +160,11 @@ def run_full_build(
 
     days = spark.read.parquet(f"{out_dir}/aggregates/days")
 
+    def made(name: str) -> DataFrame:
+        return spark.read.parquet(f"{out_dir}/aggregates/{name}")
+
     def charts():
-        for name, make in chart_tables(readings, days, sites, hourly, as_of).items():
+        for name, make in chart_tables(made, days, sites, hourly, as_of).items():
             sinks.write_table(make(), f"{out_dir}/charts/{name}")
 
     stage("chart_tables", charts)
