@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from wattline import session
+from wattline import entrypoints, session
 from wattline.operators import profiles
 from wattline.plans import build
 from wattline.sources import feed as feed_src
@@ -37,6 +37,12 @@ def test_days_are_dealt_to_more_tasks_when_the_feed_grows(feed):
     assert largest_task(feed_src.readings_by_day(feed)) < ROWS / 10
 
 
+def test_series_of_heatmaps_are_dealt_to_more_tasks_when_the_feed_grows(spark, feed, tmp_path):
+    feed.write.parquet(f"{tmp_path}/meter_readings.parquet")
+    cells, matrix = entrypoints.heatmap(spark, str(tmp_path)), entrypoints.heatmap_matrix(spark, str(tmp_path))
+    assert largest_task(cells) < cells.count() / 3 and largest_task(matrix) < 20 * 24 / 3
+
+
 def test_streamed_winners_of_one_month_come_from_several_tasks(spark, feed, tmp_path):
     feed.write.parquet(f"{tmp_path}/feed")
     table = stream_feed.stream_clean_feed_readings(spark, f"{tmp_path}/feed", f"{tmp_path}/out")

@@ -102,14 +102,15 @@ def _day_cells(readings: DataFrame) -> DataFrame:
     )
 
 
-def heatmap(readings: DataFrame, as_of: dt.date, years: DataFrame | None = None) -> DataFrame:
+def heatmap(readings: DataFrame, as_of: dt.date, years: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Mean quarter-hour kWh per series, day of year and hour, in the heatmap year.
 
     Days without readings are absent; hours without readings on a present day are
     NULL.  Without given ``years`` the heatmap year is chosen by windows over the
     rows per day that hold the cells, by the rule of :func:`heatmap_year_from_monthly`,
     so the readings are scanned once and nothing is joined.  With them, only readings
-    of the shown year are aggregated; there is one row per series.
+    of the shown year are aggregated; there is one row per series.  ``tasks`` is the
+    number of tasks that series are dealt to for the windows, by default the session's.
     """
     if years is not None:
         shown = F.broadcast(years.select(*K, F.col("year").alias("shown")))
@@ -117,7 +118,8 @@ def heatmap(readings: DataFrame, as_of: dt.date, years: DataFrame | None = None)
     days = _day_cells(readings)
     if years is None:
         # Both windows find their rows together: a series has one row per day.
-        together = days.repartition(*K).withColumn("total", F.sum("kwh").over(Window.partitionBy(*K, "year")))
+        dealt = days.repartition(tasks, *K) if tasks else days.repartition(*K)
+        together = dealt.withColumn("total", F.sum("kwh").over(Window.partitionBy(*K, "year")))
         y, positive, series = F.col("year"), F.col("total") > 0, Window.partitionBy(*K)
         latest = [F.max(F.when(positive & (y < as_of.year), y)), F.max(F.when(positive, y)), F.max(y)]
         chosen = together.withColumn("shown", F.coalesce(*[m.over(series) for m in latest])).where(y == F.col("shown"))
